@@ -77,10 +77,9 @@ def run_pair_report(
 
 
 @dataclass
-class ValidatedRun:
-    """Where a validated run put its results, and its line counts."""
+class ValidatedLines:
+    """Where a validation put the valid items and the quarantined lines."""
 
-    report: str
     items: str
     quarantine: str
     summary: str
@@ -88,6 +87,27 @@ class ValidatedRun:
     n_malformed: int
 
 
+def validate_lines(spark: SparkSession, lines: DataFrame, work_dir: str) -> ValidatedLines:
+    """Split numbered lines into typed items and a quarantine, both written out.
+
+    ``lines`` is (src_file, line_no, value).  Valid lines are written as typed
+    items (src_file, line_no, order_id, product_id) to ``work_dir/items``;
+    malformed lines, text as stored, to ``work_dir/quarantine``; the two line
+    counts to ``work_dir/summary``.  Later steps read the written tables, so the
+    text is parsed once and a lost executor recomputes from stored data.
+    """
+    items, quarantine = split_valid_lines(lines)
+    items_dir, quarantine_dir, summary_dir = (f"{work_dir}/{name}" for name in ("items", "quarantine", "summary"))
+    items.write.mode("errorifexists").parquet(items_dir)
+    quarantine.write.mode("errorifexists").parquet(quarantine_dir)
+    n_valid = spark.read.parquet(items_dir).count()
+    n_malformed = spark.read.parquet(quarantine_dir).count()
+    spark.createDataFrame([(n_valid, n_malformed)], "n_valid long, n_malformed long").write.mode(
+        "errorifexists"
+    ).json(summary_dir)
+    return ValidatedLines(items_dir, quarantine_dir, summary_dir, n_valid, n_malformed)
+
+
 def run_validated_report(
     spark: SparkSession,
     root: str,
@@ -95,33 +115,21 @@ def run_validated_report(
     output_dir: str,
     work_dir: str,
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
-) -> ValidatedRun:
+) -> ValidatedLines:
     """Validate every line of ``folders`` (relative to ``root``) and count pairs.
 
-    Valid lines are written as typed items (src_file, line_no, order_id,
-    product_id) to ``work_dir/items``; malformed lines, text as stored, to
-    ``work_dir/quarantine``; the line counts to ``work_dir/summary``.  The
-    pair counts of the valid items are published at ``output_dir`` as
-    ``run_pair_report`` does.  Counting reads the written items, so the text is
-    parsed once and a lost executor recomputes from the written table.
+    The lines are validated by ``validate_lines`` into ``work_dir``; the pair
+    counts of the valid items are published at ``output_dir`` as
+    ``run_pair_report`` does.  The run succeeds however many lines are
+    malformed.
     """
     _refuse_existing(spark, output_dir)
     paths = [f"{root.rstrip('/')}/{folder.strip('/')}" for folder in folders]
     tagged = tagged_scan(spark, paths)
-    numbered = number_lines(spark, root, tagged)
-    items, quarantine = split_valid_lines(numbered)
-    items_dir, quarantine_dir, summary_dir = (f"{work_dir}/{name}" for name in ("items", "quarantine", "summary"))
-    items.write.mode("errorifexists").parquet(items_dir)
-    quarantine.write.mode("errorifexists").parquet(quarantine_dir)
-    stored_items = spark.read.parquet(items_dir)
-    stored_quarantine = spark.read.parquet(quarantine_dir)
-    n_valid, n_malformed = stored_items.count(), stored_quarantine.count()
-    spark.createDataFrame([(n_valid, n_malformed)], "n_valid long, n_malformed long").write.mode(
-        "errorifexists"
-    ).json(summary_dir)
-    counts = pair_counts(stored_items, bucket_rows)
+    validated = validate_lines(spark, number_lines(spark, root, tagged), work_dir)
+    counts = pair_counts(spark.read.parquet(validated.items), bucket_rows)
     _publish_folder(spark, lambda path: write_report(format_report(counts), path, single_file=True), output_dir)
-    return ValidatedRun(output_dir, items_dir, quarantine_dir, summary_dir, n_valid, n_malformed)
+    return validated
 
 
 def main(argv: list[str] | None = None) -> int:

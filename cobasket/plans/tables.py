@@ -16,7 +16,7 @@ from cobasket.operators import lines as line_ops
 from cobasket.operators import pairs as pair_ops
 from cobasket.operators import report_checks
 from cobasket.sources import fs
-from cobasket.sources.reports import format_report, parse_report, read_report, read_report_lines, write_report
+from cobasket.sources.reports import COUNT_COLUMNS, format_report, parse_report, read_report, read_report_lines, write_report
 
 # The weak-scaling factor of the replicated workload.
 WEAK_SCALING_COPIES = 2
@@ -137,3 +137,45 @@ def checked_input_items(spark: SparkSession, root: str) -> DataFrame:
     """Typed items of every line under input/; a malformed line fails the read."""
     lines = stored_lines(spark, root).where(F.col("src_file").startswith("input/"))
     return line_ops.parse_items_strict(lines)
+
+
+# Items loaded before this UTC instant form the first published report.
+FIRST_REPORT_CUTOFF = "2024-07-01T00:00:00Z"
+DELIVERED_FOLDERS = ("input/", "landing/")
+
+
+def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Malformed lines of the delivered folders, with their location and text.
+
+    Valid lines are written as typed items and malformed ones to a separate
+    quarantine folder under the checkpoint root; the quarantine is read back.
+    """
+    from cobasket.plans.job import validate_lines
+
+    lines = stored_lines(spark, root)
+    delivered = lines.where(F.col("src_file").startswith(DELIVERED_FOLDERS[0]) | F.col("src_file").startswith(DELIVERED_FOLDERS[1]))
+    validated = validate_lines(spark, delivered, fs.scratch_folder(spark, "validation"))
+    return spark.read.parquet(validated.quarantine).select("src_file", "line_no", "value")
+
+
+def published_report_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Publish two reports in turn to one path and read both versions back.
+
+    Run 1 publishes the pair counts of items loaded before the cutoff to an
+    empty location; run 2 publishes the counts of all items to the same path,
+    which moves run 1's report to ``<path>-<uuid>``.  Returns (version,
+    product1, product2, pair_count) with version 'archive' or 'current'.
+    """
+    from cobasket.sources.reports import publish_report
+
+    location = f"{fs.scratch_folder(spark, 'publish')}/report"
+    items = order_items(spark, root)
+    first = items.where(F.col("loaded_at") < F.lit(FIRST_REPORT_CUTOFF).cast("timestamp"))
+    if publish_report(format_report(pair_ops.pair_counts(first)), location) is not None:
+        raise RuntimeError(f"{location} was expected to be empty")
+    archive = publish_report(format_report(pair_ops.pair_counts(items)), location)
+    if archive is None:
+        raise RuntimeError("the second run archived no report")
+    versions = [("archive", archive), ("current", location)]
+    frames = [read_report(spark, path).select(F.lit(v).alias("version"), *COUNT_COLUMNS) for v, path in versions]
+    return frames[0].unionByName(frames[1])

@@ -164,3 +164,70 @@ WHERE a.archive_count IS NULL OR c.current_count IS NULL OR a.archive_count <> c
 
 WRITTEN_PAIR_REPORT_SQL = PAIR_REPORT_TEXT_SQL
 REPORT_ROUND_TRIP_SQL = PAIR_COUNTS_SQL
+
+
+def order_line_checks(where: str) -> str:
+    """CTEs ``parsed`` and ``valid_items`` over the order_lines rows matching ``where``.
+
+    A line is split on ','; each of its first two fields must be an optional
+    sign and decimal digits (non-ASCII decimal digits read by value) within the
+    signed 32-bit range.  ``parsed`` keeps every line with an ``ok`` flag.
+    """
+    from cobasket.functions.grammar import NON_ASCII_DIGIT_VALUES, NON_ASCII_DIGITS
+
+    return f"""
+WITH fields AS (
+  SELECT src_file, line_no, value,
+    translate(split_part(value, ',', 1), '{NON_ASCII_DIGITS}', '{NON_ASCII_DIGIT_VALUES}') AS f1,
+    translate(split_part(value, ',', 2), '{NON_ASCII_DIGITS}', '{NON_ASCII_DIGIT_VALUES}') AS f2,
+    length(value) - length(replace(value, ',', '')) AS commas
+  FROM order_lines WHERE {where}
+),
+parsed AS (
+  SELECT src_file, line_no, value,
+    TRY_CAST(f1 AS INTEGER) AS order_id, TRY_CAST(f2 AS INTEGER) AS product_id,
+    commas >= 1 AND regexp_full_match(f1, '[+-]?[0-9]+') AND regexp_full_match(f2, '[+-]?[0-9]+')
+      AND TRY_CAST(f1 AS INTEGER) IS NOT NULL AND TRY_CAST(f2 AS INTEGER) IS NOT NULL AS ok
+  FROM fields
+),
+valid_items AS (
+  SELECT CAST(order_id AS BIGINT) AS order_id, CAST(product_id AS BIGINT) AS product_id FROM parsed WHERE ok
+)"""
+
+
+def line_pair_counts(where: str) -> str:
+    """SQL of the pair counts of the valid order-item lines matching ``where``."""
+    return order_line_checks(where) + """,
+counts AS (
+  SELECT a.product_id AS product1, b.product_id AS product2, CAST(count(*) AS BIGINT) AS pair_count
+  FROM valid_items a JOIN valid_items b ON a.order_id = b.order_id AND a.product_id < b.product_id
+  GROUP BY 1, 2
+)"""
+
+
+DELIVERED = "(starts_with(src_file, 'input/') OR starts_with(src_file, 'landing/'))"
+
+QUARANTINED_LINES_SQL = order_line_checks(DELIVERED) + """
+SELECT src_file, line_no, value FROM parsed WHERE NOT ok
+"""
+
+PUBLISHED_REPORT_VERSIONS_SQL = """
+WITH items AS (
+  SELECT order_id, product_id, loaded_at FROM order_products
+  WHERE order_id IS NOT NULL AND product_id IS NOT NULL
+),
+first_items AS (SELECT * FROM items WHERE loaded_at < TIMESTAMPTZ '2024-07-01 00:00:00+00'),
+archive AS (
+  SELECT a.product_id AS product1, b.product_id AS product2, CAST(count(*) AS BIGINT) AS pair_count
+  FROM first_items a JOIN first_items b ON a.order_id = b.order_id AND a.product_id < b.product_id
+  GROUP BY 1, 2
+),
+current AS (
+  SELECT a.product_id AS product1, b.product_id AS product2, CAST(count(*) AS BIGINT) AS pair_count
+  FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id < b.product_id
+  GROUP BY 1, 2
+)
+SELECT 'archive' AS version, * FROM archive
+UNION ALL
+SELECT 'current' AS version, * FROM current
+"""

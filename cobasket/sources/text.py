@@ -94,7 +94,7 @@ def split_offsets(tagged: DataFrame) -> DataFrame:
 
 
 def _broadcast_if_bounded(spark: SparkSession, tagged: DataFrame, offsets: DataFrame) -> DataFrame:
-    n_files = tagged._jdf.inputFiles().length
+    n_files = len(tagged.inputFiles())
     n_partitions = tagged.rdd.getNumPartitions()
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
     limit = int(str(threshold).lower().rstrip("b")) if str(threshold).lstrip("-").rstrip("bB").isdigit() else -1

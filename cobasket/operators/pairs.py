@@ -49,7 +49,7 @@ def weighted_items(items: DataFrame) -> DataFrame:
     return clean_items(items).groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("m"))
 
 
-def _bucketed(weighted: DataFrame, bucket_rows: int) -> DataFrame:
+def _bucketed(weighted: DataFrame, bucket_rows: int, carry: tuple[str, ...]) -> DataFrame:
     """Attach to each weighted item its order's bucket count S and its bucket b.
 
     Only orders wider than ``bucket_rows`` products get S > 1.  The per-order
@@ -70,34 +70,37 @@ def _bucketed(weighted: DataFrame, bucket_rows: int) -> DataFrame:
     return by_order.join(wide, "order_id", "left").select(
         "order_id",
         "product_id",
-        "m",
+        *carry,
         s.alias("s"),
         F.pmod(F.xxhash64("product_id"), s).cast("int").alias("b"),
     )
 
 
-def weighted_pairs(weighted: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def weighted_pairs(
+    weighted: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS, carry: tuple[str, ...] = ("m",)
+) -> DataFrame:
     """Each unordered pair of distinct products of an order, once per order.
 
-    Returns (order_id, product1, product2, m1, m2) with product1 < product2;
-    m1 and m2 are the products' row counts in that order.  Wide orders are split
-    into buckets (see the module docstring), so no task forms more than about
-    bucket_rows squared candidates of one order.
+    Returns (order_id, product1, product2) with product1 < product2, plus for
+    each column c of ``carry`` (per-item values such as the row count m) the
+    columns c1 and c2 of the two products.  Wide orders are split into buckets
+    (see the module docstring), so no task forms more than about bucket_rows
+    squared candidates of one order.
     """
-    tagged = _bucketed(weighted, bucket_rows)
+    tagged = _bucketed(weighted, bucket_rows, carry)
     left = tagged.select(
         "order_id",
         F.col("b").alias("lb"),
         F.explode(F.sequence(F.col("b"), F.col("s") - 1)).alias("rb"),
         F.col("product_id").alias("p1"),
-        F.col("m").alias("m1"),
+        *(F.col(c).alias(f"{c}_l") for c in carry),
     )
     right = tagged.select(
         "order_id",
         F.explode(F.sequence(F.lit(0), F.col("b"))).alias("lb"),
         F.col("b").alias("rb"),
         F.col("product_id").alias("p2"),
-        F.col("m").alias("m2"),
+        *(F.col(c).alias(f"{c}_r") for c in carry),
     )
     # Within one bucket keep p1 < p2; across buckets every combination is a
     # distinct product pair seen once, so order it by id.
@@ -105,12 +108,15 @@ def weighted_pairs(weighted: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS)
         (F.col("lb") < F.col("rb")) | (F.col("p1") < F.col("p2"))
     )
     low_first = F.col("p1") < F.col("p2")
+    carried = []
+    for c in carry:
+        carried.append(F.when(low_first, F.col(f"{c}_l")).otherwise(F.col(f"{c}_r")).alias(f"{c}1"))
+        carried.append(F.when(low_first, F.col(f"{c}_r")).otherwise(F.col(f"{c}_l")).alias(f"{c}2"))
     return joined.select(
         "order_id",
         F.least("p1", "p2").alias("product1"),
         F.greatest("p1", "p2").alias("product2"),
-        F.when(low_first, F.col("m1")).otherwise(F.col("m2")).alias("m1"),
-        F.when(low_first, F.col("m2")).otherwise(F.col("m1")).alias("m2"),
+        *carried,
     )
 
 

@@ -179,3 +179,15 @@ def published_report_versions(spark: SparkSession, root: str) -> DataFrame:
     versions = [("archive", archive), ("current", location)]
     frames = [read_report(spark, path).select(F.lit(v).alias("version"), *COUNT_COLUMNS) for v, path in versions]
     return frames[0].unionByName(frames[1])
+
+
+def daily_pair_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Apply each UTC day's arriving items to a stored pair-count table, in day order.
+
+    Returns the table after the last day: (product1, product2, pair_count,
+    last_day).  Applying a day twice changes nothing.
+    """
+    from cobasket.streaming.incremental import apply_days
+
+    store = apply_days(order_items(spark, root), fs.scratch_folder(spark, "daily-counts"))
+    return store.counts()

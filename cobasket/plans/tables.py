@@ -16,12 +16,15 @@ from cobasket.operators import lines as line_ops
 from cobasket.operators import pairs as pair_ops
 from cobasket.operators import report_checks
 from cobasket.sources import fs
+from cobasket.streaming.incremental import apply_days
 from cobasket.sources.reports import COUNT_COLUMNS, format_report, parse_report, read_report, read_report_lines, write_report
 
 # The weak-scaling factor of the replicated workload.
 WEAK_SCALING_COPIES = 2
 # Copies stacked by the replicate job.
 REPLICATE_COPIES = 3
+# Days applied together when the daily pair-count table is rebuilt from all history.
+BACKFILL_DAYS_PER_BATCH = 7
 # Lines ending in this product id, the staple bought in almost every basket.
 STAPLE_LINE_PATTERN = r",27413\z"
 
@@ -185,9 +188,12 @@ def daily_pair_counts(spark: SparkSession, root: str) -> DataFrame:
     """Apply each UTC day's arriving items to a stored pair-count table, in day order.
 
     Returns the table after the last day: (product1, product2, pair_count,
-    last_day).  Applying a day twice changes nothing.
+    last_day).  Applying a day twice changes nothing.  The table is built from
+    nothing, so this is a catch-up run over all history: it applies
+    BACKFILL_DAYS_PER_BATCH consecutive days per batch, which ends in the same
+    table as applying them one at a time.
     """
-    from cobasket.streaming.incremental import apply_days
-
-    store = apply_days(order_items(spark, root), fs.scratch_folder(spark, "daily-counts"))
+    store = apply_days(
+        order_items(spark, root), fs.scratch_folder(spark, "daily-counts"), days_per_batch=BACKFILL_DAYS_PER_BATCH
+    )
     return store.counts()

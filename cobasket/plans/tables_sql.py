@@ -231,3 +231,21 @@ SELECT 'archive' AS version, * FROM archive
 UNION ALL
 SELECT 'current' AS version, * FROM current
 """
+
+# Pair counts with the latest UTC day on which a row completing the pair
+# arrived: per order and product the latest arrival day, then per pair the
+# later of the two products' days, maximised over orders.
+DAILY_PAIR_COUNTS_SQL = """
+WITH weighted AS (
+  SELECT order_id, product_id, count(*) AS m,
+         max(CAST(timezone('UTC', loaded_at) AS DATE)) AS day
+  FROM order_products
+  WHERE order_id IS NOT NULL AND product_id IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT a.product_id AS product1, b.product_id AS product2,
+       CAST(sum(a.m * b.m) AS BIGINT) AS pair_count,
+       max(greatest(a.day, b.day)) AS last_day
+FROM weighted a JOIN weighted b ON a.order_id = b.order_id AND a.product_id < b.product_id
+GROUP BY 1, 2
+"""

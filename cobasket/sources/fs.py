@@ -69,3 +69,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, not yet existing folder path under the checkpoint root."""
     return f"{checkpoint_root(spark)}/cobasket-{purpose}-{uuid.uuid4()}"
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create the small file ``path`` holding ``text``; fails if it exists."""
+    out = _fs(spark, path).create(_path(spark, path), False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole content of the small file ``path`` as UTF-8 text."""
+    stream = _fs(spark, path).open(_path(spark, path))
+    try:
+        return str(_jvm(spark).org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()

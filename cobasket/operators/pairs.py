@@ -52,22 +52,24 @@ def weighted_items(items: DataFrame) -> DataFrame:
 def _bucketed(weighted: DataFrame, bucket_rows: int, carry: tuple[str, ...]) -> DataFrame:
     """Attach to each weighted item its order's bucket count S and its bucket b.
 
-    Only orders wider than ``bucket_rows`` products get S > 1.  The per-order
-    widths come from an aggregation over the weighted items repartitioned by
-    order id; the same exchange feeds the join that attaches S, so Spark shuffles
-    the weighted items by order once.
+    Only orders wider than ``bucket_rows`` products get S > 1.  Widths are a
+    two-phase count per order (partial counts before the shuffle, so a huge
+    order costs one row per map task), kept only for wide orders: at most one
+    row per ``bucket_rows`` distinct items.  That small table is joined to the
+    items without moving them by order id; adaptive execution broadcasts it
+    when its measured size allows, and otherwise splits a skewed order's rows
+    over several tasks of a sort-merge join.
     """
     if bucket_rows < 1:
         raise ValueError("bucket_rows must be at least 1")
-    by_order = weighted.repartition("order_id")
     wide = (
-        by_order.groupBy("order_id")
+        weighted.groupBy("order_id")
         .agg(F.count(F.lit(1)).alias("d"))
         .where(F.col("d") > bucket_rows)
         .select("order_id", F.ceil(F.col("d") / F.lit(bucket_rows)).cast("int").alias("s"))
     )
     s = F.coalesce(F.col("s"), F.lit(1))
-    return by_order.join(wide, "order_id", "left").select(
+    return weighted.join(wide, "order_id", "left").select(
         "order_id",
         "product_id",
         *carry,

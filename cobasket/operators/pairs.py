@@ -49,7 +49,7 @@ def weighted_items(items: DataFrame) -> DataFrame:
     return clean_items(items).groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("m"))
 
 
-def _bucketed(weighted: DataFrame, bucket_rows: int, carry: tuple[str, ...]) -> DataFrame:
+def _bucketed(weighted: DataFrame, bucket_rows: int, carry: tuple[str, ...], rows: str) -> DataFrame:
     """Attach to each weighted item its order's bucket count S and its bucket b.
 
     Only orders wider than ``bucket_rows`` products get S > 1.  Widths are a
@@ -62,9 +62,13 @@ def _bucketed(weighted: DataFrame, bucket_rows: int, carry: tuple[str, ...]) ->
     """
     if bucket_rows < 1:
         raise ValueError("bucket_rows must be at least 1")
+    # Every item has rows >= 1, so least(rows, 1) counts it once.  Reading the
+    # row count keeps the widths' input plan identical to the one the pairs
+    # read, so the shuffle of the weighted items is reused rather than run a
+    # second time (a plain count(1) lets the optimizer prune the column).
     wide = (
         weighted.groupBy("order_id")
-        .agg(F.count(F.lit(1)).alias("d"))
+        .agg(F.sum(F.least(F.col(rows), F.lit(1))).alias("d"))
         .where(F.col("d") > bucket_rows)
         .select("order_id", F.ceil(F.col("d") / F.lit(bucket_rows)).cast("int").alias("s"))
     )
@@ -79,7 +83,10 @@ def _bucketed(weighted: DataFrame, bucket_rows: int, carry: tuple[str, ...]) ->
 
 
 def weighted_pairs(
-    weighted: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS, carry: tuple[str, ...] = ("m",)
+    weighted: DataFrame,
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    carry: tuple[str, ...] = ("m",),
+    rows: str = "m",
 ) -> DataFrame:
     """Each unordered pair of distinct products of an order, once per order.
 
@@ -87,9 +94,10 @@ def weighted_pairs(
     each column c of ``carry`` (per-item values such as the row count m) the
     columns c1 and c2 of the two products.  Wide orders are split into buckets
     (see the module docstring), so no task forms more than about bucket_rows
-    squared candidates of one order.
+    squared candidates of one order.  ``rows`` names the column holding each
+    item's row count, at least 1, which sizes the buckets.
     """
-    tagged = _bucketed(weighted, bucket_rows, carry)
+    tagged = _bucketed(weighted, bucket_rows, carry, rows)
     left = tagged.select(
         "order_id",
         F.col("b").alias("lb"),

@@ -80,6 +80,17 @@ def test_wide_orders_split_into_buckets_keep_every_pair(spark, bucket_rows):
     assert got == dict(brute_counts(rows))
 
 
+def test_order_width_counts_distinct_products_not_rows(spark):
+    # Five products bought three times each: width 5, so 3 buckets of 2.
+    rows = [(1, p) for p in range(5) for _ in range(3)] + [(2, 1), (2, 2)]
+    weighted = pair_ops.weighted_items(spark.createDataFrame(rows, ITEM_SCHEMA))
+    tagged = pair_ops._bucketed(weighted, 2, ("m",), "m")
+    buckets = {o: s for o, s in rows_of(tagged.select("order_id", "s").distinct())}
+    assert buckets == {1: 3, 2: 1}
+    got = {(a, b): c for a, b, c in rows_of(pair_ops.pair_counts(spark.createDataFrame(rows, ITEM_SCHEMA), 2))}
+    assert got == dict(brute_counts(rows))
+
+
 @pytest.mark.parametrize("bucket_rows", [3, 1024])
 def test_expand_and_canonical_pairs_match_brute_force(spark, bucket_rows):
     rows = wide_rows() + ODD_ROWS

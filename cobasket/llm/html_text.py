@@ -57,7 +57,7 @@ SIDES, NAMES, VOIDS = frozenset(SIDE_ELEMENTS), frozenset(SIDE_NAMES), frozenset
 #: What a tag scores that labelled pages don't hold.
 UNKNOWN_TAG_SCORE = -0.5
 #: Stands for an element that was passed over.
-PASSED_OVER = "hr"
+PASSED_OVER = "(beside)"
 
 
 class Piece(NamedTuple):
@@ -152,7 +152,7 @@ def main_text(page: str | None, tag_scores: dict[str, float]) -> str:
             blocks[-1].append(html.unescape(p.text))
         elif name == "br":
             blocks[-1].append(" ")
-        elif name in BLOCKS:
+        elif name in BLOCKS or name == PASSED_OVER:
             blocks.append([])
     lines = (SPACE.sub(" ", "".join(b)).strip() for b in blocks)
     return "\n".join(line for line in lines if line)
@@ -168,7 +168,7 @@ def fit_tag_scores(pages: DataFrame, page: str = "html") -> dict[str, float]:
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             labelled = (found for found in map(pieces, batch["page"]) if any(p.inside for p in found))
-            tags = pd.DataFrame([(p.tag, p.inside) for found in labelled for p in found if p.tag], columns=["tag", "inside"])
+            tags = pd.DataFrame([(p.tag, p.inside) for found in labelled for p in found if p.tag not in ("", PASSED_OVER)], columns=["tag", "inside"])
             yield tags.groupby(["tag", "inside"]).size().rename("n").reset_index()
 
     counts = (

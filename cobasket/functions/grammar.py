@@ -63,11 +63,6 @@ def order_line_fields(value: Column) -> tuple[Column, Column]:
     return int32_field(F.get(fields, 0)), int32_field(F.get(fields, 1))
 
 
-def is_valid_order_line(value: Column) -> Column:
-    """True where both leading fields of the line parse; never null."""
-    order_id, product_id = order_line_fields(value)
-    return F.coalesce(order_id.isNotNull() & product_id.isNotNull(), F.lit(False))
-
 
 def report_line_fields(value: Column) -> tuple[Column, Column, Column]:
     """(product1, product2, pair_count) of a report line, all null when malformed."""
@@ -75,9 +70,3 @@ def report_line_fields(value: Column) -> tuple[Column, Column, Column]:
     parts = [F.get(fields, i).try_cast("bigint") for i in range(3)]
     well_formed = value.rlike(REPORT_LINE) & parts[0].isNotNull() & parts[1].isNotNull() & parts[2].isNotNull()
     return tuple(F.when(well_formed, p) for p in parts)
-
-
-def is_well_formed_report_line(value: Column) -> Column:
-    """True where the line is exactly three 64-bit integers; never null."""
-    p1, _, _ = report_line_fields(value)
-    return F.coalesce(p1.isNotNull(), F.lit(False))

@@ -165,9 +165,11 @@ def build_baskets(items: DataFrame) -> DataFrame:
     return grouped.select("order_id", products.alias("products"))
 
 
-def _repeat_rows(df: DataFrame, times: Column) -> DataFrame:
-    """Emit each row ``times`` times, streaming through a generator."""
-    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), times))).drop("_copy")
+def _repeat_rows(df: DataFrame, *times: str) -> DataFrame:
+    """Emit each row as often as the product of its ``times`` columns, one generator for each."""
+    for name in times:
+        df = df.withColumn("_copy", F.explode(F.sequence(F.lit(1), name))).drop("_copy")
+    return df
 
 
 def canonical_pairs(items: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
@@ -177,7 +179,7 @@ def canonical_pairs(items: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) ->
     The order id is not returned.
     """
     pairs = weighted_pairs(weighted_items(items), bucket_rows)
-    return _repeat_rows(pairs, F.col("m1") * F.col("m2")).select("product1", "product2")
+    return _repeat_rows(pairs, "m1", "m2").select("product1", "product2")
 
 
 def expand_pairs(items: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
@@ -188,16 +190,20 @@ def expand_pairs(items: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Da
     order handling of ``weighted_pairs`` applies here too.
     """
     weighted = weighted_items(items)
-    pairs = weighted_pairs(weighted, bucket_rows).select("product1", "product2", (F.col("m1") * F.col("m2")).alias("w"))
-    mirrored = pairs.select(
-        F.col("product2").alias("product1"), F.col("product1").alias("product2"), "w"
+    both = F.explode(
+        F.array(
+            F.struct("product1", "product2"),
+            F.struct(F.col("product2").alias("product1"), F.col("product1").alias("product2")),
+        )
     )
+    pairs = weighted_pairs(weighted, bucket_rows).select("m1", "m2", both.alias("pair")).select("pair.*", "m1", "m2")
     same = weighted.select(
         F.col("product_id").alias("product1"),
         F.col("product_id").alias("product2"),
-        (F.col("m") * F.col("m")).alias("w"),
+        F.col("m").alias("m1"),
+        F.col("m").alias("m2"),
     )
-    return _repeat_rows(pairs.unionByName(mirrored).unionByName(same), F.col("w")).select("product1", "product2")
+    return _repeat_rows(pairs.unionByName(same), "m1", "m2").select("product1", "product2")
 
 
 def max_pair_count(counts: DataFrame) -> DataFrame:

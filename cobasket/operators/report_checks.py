@@ -110,3 +110,30 @@ def report_versions_diff(report_lines: DataFrame) -> DataFrame:
         F.col("archive_count").cast("bigint"),
         F.col("current_count").cast("bigint"),
     )
+
+
+def report_compare_runs(runs: DataFrame, report_lines: DataFrame) -> DataFrame:
+    """Pairs whose count in a run's report isn't what the run it is based on leads to expect.
+
+    ``runs`` has ``run_id``, ``base_run_id`` and ``input_copies``; ``report_lines`` has
+    ``run_id`` and ``value``.  An input stacked k times holds every order's rows k
+    times, so each pair count grows k * k fold.  One row for each pair that only one
+    of the two reports has, or whose count differs; a run that agrees gives none.
+    """
+    counts = parse_report(report_lines).groupBy("run_id", "product1", "product2").agg(F.sum("pair_count").alias("n"))
+    compared = runs.where("run_id IS NOT NULL AND base_run_id IS NOT NULL").distinct()
+    keys = ["run_id", "product1", "product2"]
+    expected = (
+        counts.withColumnsRenamed({"run_id": "base_run_id", "n": "base_count"})
+        .join(compared, "base_run_id")
+        .select(*keys, "base_count", (F.col("base_count") * F.col("input_copies") * F.col("input_copies")).alias("expected_count"))
+    )
+    found = counts.join(compared.select("run_id").distinct(), "run_id", "left_semi").withColumnRenamed("n", "run_count")
+    return expected.join(found, keys, "full_outer").where("NOT expected_count <=> run_count")
+
+
+def confirmed_runs(runs: DataFrame, differences: DataFrame) -> DataFrame:
+    """For each compared run whether its report has no pair in ``differences``."""
+    differing = differences.select("run_id").distinct().withColumn("differs", F.lit(True))
+    compared = runs.where("run_id IS NOT NULL AND base_run_id IS NOT NULL").select("run_id", "base_run_id").distinct()
+    return compared.join(differing, "run_id", "left").select("run_id", "base_run_id", F.col("differs").isNull().alias("confirmed"))

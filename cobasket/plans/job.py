@@ -7,7 +7,7 @@ write the report to a staging folder beside the target and rename it into
 place only after the whole report is written, so a failed run leaves no output
 folder.  ``main`` is the command line::
 
-    spark-submit -m cobasket.plans.job <input folder> <output folder>
+    spark-submit pair_report.py <input folder> <output folder>
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from cobasket.operators.lines import parse_items_strict, split_valid_lines
 from cobasket.operators.pairs import DEFAULT_BUCKET_ROWS, pair_counts
 from cobasket.sources import fs
 from cobasket.sources.reports import format_report, write_report
-from cobasket.sources.text import mark_bom_flags, number_lines, read_lines, tagged_scan
+from cobasket.sources.text import files_with_bom, number_lines, read_lines, tagged_scan
 
 USAGE = "usage: job <input folder> <output folder>"
 
@@ -33,15 +33,6 @@ def _refuse_existing(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"output folder already exists: {path}")
 
 
-def _files_starting_with_bom(spark: SparkSession, lines: DataFrame) -> DataFrame:
-    """Input files whose first bytes are a UTF-8 byte-order mark, checked in tasks."""
-    files = list(lines._jdf.inputFiles())
-    listing = spark.createDataFrame([(f, 0) for f in files], "file_path string, block_start long")
-    n = max(1, min(len(files), spark.sparkContext.defaultParallelism))
-    flagged = listing.repartition(n).mapInPandas(mark_bom_flags, "file_path string, block_start long, has_bom boolean")
-    return flagged.where("has_bom").select("file_path")
-
-
 def _publish_folder(spark: SparkSession, write, output_dir: str) -> None:
     """Run ``write(staging)`` and rename the staged folder to ``output_dir``."""
     staging = f"{output_dir.rstrip('/')}._staging-{uuid.uuid4()}"
@@ -68,7 +59,7 @@ def run_pair_report(
     """
     _refuse_existing(spark, output_dir)
     lines = read_lines(spark, input_dir)
-    bom_file = _files_starting_with_bom(spark, lines).limit(1).collect()
+    bom_file = files_with_bom(spark, input_dir).limit(1).collect()
     if bom_file:
         raise ValueError(f"malformed order-item line at {bom_file[0].file_path}:1: starts with a byte-order mark")
     items = parse_items_strict(lines, location=F.col("file_path"))
@@ -144,7 +135,3 @@ def main(argv: list[str] | None = None) -> int:
     finally:
         spark.stop()
     return 0
-
-
-if __name__ == "__main__":
-    sys.exit(main())

@@ -8,6 +8,8 @@ lazy DataFrame.  Jobs that write (reports) use a new folder under the session's
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from cobasket.sources import fs
 from cobasket.streaming.incremental import apply_days
 from cobasket.sources.reports import COUNT_COLUMNS, format_report, parse_report, read_report, read_report_lines, write_report
 
+log = logging.getLogger(__name__)
+
 # The weak-scaling factor of the replicated workload.
 WEAK_SCALING_COPIES = 2
 # Copies stacked by the replicate job.
@@ -136,6 +140,20 @@ def stored_report_changes(spark: SparkSession, root: str) -> DataFrame:
     return report_checks.report_versions_diff(stored_report_lines(spark, root))
 
 
+def run_differences(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs in which a run's report departs from what its base run leads to expect.
+
+    The log states for each compared run whether it is confirmed.
+    """
+    runs = table(spark, root, "report_runs")
+    folder = fs.scratch_folder(spark, "run-differences")
+    report_checks.report_compare_runs(runs, table(spark, root, "run_report_lines").select("run_id", "value")).write.parquet(folder)
+    differences = spark.read.parquet(folder)
+    for run in report_checks.confirmed_runs(runs, differences).orderBy("run_id").collect():
+        log.info("run %s against run %s: %s", run.run_id, run.base_run_id, "confirmed" if run.confirmed else "differs")
+    return differences
+
+
 def checked_input_items(spark: SparkSession, root: str) -> DataFrame:
     """Typed items of every line under input/; a malformed line fails the read."""
     lines = stored_lines(spark, root).where(F.col("src_file").startswith("input/"))

@@ -249,3 +249,25 @@ SELECT a.product_id AS product1, b.product_id AS product2,
 FROM weighted a JOIN weighted b ON a.order_id = b.order_id AND a.product_id < b.product_id
 GROUP BY 1, 2
 """
+
+RUN_DIFFERENCES_SQL = r"""
+WITH parsed AS (
+  SELECT run_id, regexp_extract(value, '^([+-]?[0-9]+),([+-]?[0-9]+),([+-]?[0-9]+)$', ['a', 'b', 'c']) AS f
+  FROM run_report_lines
+), typed AS (
+  SELECT run_id, try_cast(f.a AS BIGINT) AS product1, try_cast(f.b AS BIGINT) AS product2, try_cast(f.c AS BIGINT) AS n FROM parsed
+), counts AS (
+  SELECT run_id, product1, product2, sum(n)::BIGINT AS n FROM typed
+  WHERE product1 IS NOT NULL AND product2 IS NOT NULL AND n IS NOT NULL GROUP BY ALL
+), compared AS (
+  SELECT DISTINCT run_id, base_run_id, input_copies FROM report_runs WHERE run_id IS NOT NULL AND base_run_id IS NOT NULL
+), expected AS (
+  SELECT r.run_id, product1, product2, n AS base_count, n * input_copies * input_copies AS expected_count
+  FROM compared r JOIN counts c ON c.run_id = r.base_run_id
+), found AS (
+  SELECT run_id, product1, product2, n AS run_count FROM counts WHERE run_id IN (SELECT run_id FROM compared)
+)
+SELECT run_id, product1, product2, base_count, expected_count, run_count
+FROM expected FULL JOIN found USING (run_id, product1, product2)
+WHERE expected_count IS DISTINCT FROM run_count
+"""

@@ -62,25 +62,31 @@ def read_report(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return parse_report(read_report_lines(spark, path))
 
 
-def publish_report(report: DataFrame, path: str, single_file: bool = True) -> str | None:
+def publish_report(report: DataFrame, path: str, single_file: bool = False) -> str | None:
     """Publish report lines at ``path``, keeping any previous report.
 
     The new report is first written completely to a staging folder beside
     ``path``.  Only then is an existing report at ``path`` renamed to
     ``path-<uuid>`` (a random version-4 UUID), and the staged report renamed to
-    ``path``.  If the archive rename fails, the job stops with an error and
-    ``path`` is left as it was.  Returns the archive path, or None when there
-    was no previous report.
+    ``path``.  If a step fails, the old report is at ``path`` again, the staging
+    folder is gone, and the job stops with an error.  Returns the archive path, or
+    None when there was no previous report.
     """
     spark = report.sparkSession
     staging = f"{path}._staging-{uuid.uuid4()}"
-    write_report(report, staging, single_file=single_file)
     archive = None
-    if fs.exists(spark, path):
-        archive = f"{path}-{uuid.uuid4()}"
-        if not fs.rename(spark, path, archive):
+    try:
+        write_report(report, staging, single_file=single_file)
+        if fs.exists(spark, path):
+            if not fs.rename(spark, path, target := f"{path}-{uuid.uuid4()}"):
+                raise RuntimeError(f"could not archive the report at {path}; nothing was published")
+            archive = target
+        if not fs.rename(spark, staging, path):
+            raise RuntimeError(f"could not move the staged report {staging} to {path}")
+    except BaseException:
+        if archive:
+            fs.rename(spark, archive, path)
+        if fs.exists(spark, staging):
             fs.delete_own(spark, staging)
-            raise RuntimeError(f"could not archive the report at {path}; nothing was published")
-    if not fs.rename(spark, staging, path):
-        raise RuntimeError(f"could not move the staged report {staging} to {path}")
+        raise
     return archive

@@ -14,29 +14,27 @@ is then ``lines before the split + (id - first id of the split) + 1``.  The ids
 depend only on the file listing and split layout, so a recomputed task after an
 executor loss numbers its rows identically.
 
-The split table is joined back to the rows.  It holds at most one row per file
-plus one per scan partition, a bound known from the file listing before any data
-is read; it is broadcast when that bound fits the broadcast threshold and joined
-by a shuffle on (file, split) otherwise, which keeps each split in one task.
+Spark lays out a scan by the parallelism of the moment, so two scans of the same
+files may split them differently. The tagged rows are therefore written once to the
+shared checkpoint folder, and both the split table and the numbered lines come from
+what was written.
 
 Byte-order marks.  Hadoop's line reader drops a UTF-8 byte-order mark at the
-start of a file.  The text must be returned as stored, so the split table also
-records, for each file's first split, whether the file starts with the mark;
-that check reads three bytes per file in executor tasks, and the mark is put
-back in front of line 1.
+start of a file.  The text must be returned as stored, so the mark is put back in
+front of line 1 where a file has more bytes than its lines and line ends account
+for.  The sizes of compressed files don't tell; there a mark stays dropped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cobasket.sources import fs
 
 BOM = "\ufeff"
-# Bytes assumed per split-table row when sizing a broadcast.
-SPLIT_ROW_BYTES = 256
+# File names that Hadoop's line reader decompresses.
+COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
 
 _URI_PREFIX = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
@@ -45,63 +43,59 @@ def _path_part(uri: F.Column) -> F.Column:
     return F.regexp_replace(uri, _URI_PREFIX, "")
 
 
+def _decoded(uri: F.Column) -> F.Column:
+    """The file's name as stored; a plus sign in it stays one."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def _raw_lines(spark: SparkSession, root: str | list[str]) -> DataFrame:
     return spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
 
 
 def tagged_scan(spark: SparkSession, root: str | list[str]) -> DataFrame:
-    """Raw lines with (value, file_path, block_start, row_id), ids taken on the scan."""
-    return _raw_lines(spark, root).select(
+    """Raw lines with the file split they come from and an id taken on the scan, written once."""
+    tagged = _raw_lines(spark, root).select(
         "value",
         F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("row_id"),
     )
+    folder = fs.scratch_folder(spark, "tagged-lines")
+    tagged.write.parquet(folder)
+    return spark.read.schema(tagged.schema).parquet(folder)
 
 
-def _starts_with_bom(uri: str) -> bool:
-    from urllib.parse import unquote, urlparse
-
-    import pyarrow.fs as pafs
-
-    parsed = urlparse(uri)
-    if parsed.scheme in ("", "file"):
-        filesystem, path = pafs.LocalFileSystem(), unquote(parsed.path)
-    else:
-        filesystem, path = pafs.FileSystem.from_uri(uri)
-    with filesystem.open_input_stream(path) as stream:
-        return stream.read(3) == BOM.encode("utf-8")
+def _has_bom(n_bytes: F.Column) -> F.Column:
+    """Whether the file's lines, with one line end each, lack the three bytes of a mark."""
+    return (F.col("file_size") - n_bytes >= 2) & ~F.col("file_path").rlike(COMPRESSED)
 
 
-def mark_bom_flags(batches):
-    """Add has_bom to (file_path, block_start) rows: first split starts with a BOM."""
-    for pdf in batches:
-        flags = [
-            bool(start == 0 and _starts_with_bom(path)) for path, start in zip(pdf["file_path"], pdf["block_start"])
-        ]
-        yield pdf.assign(has_bom=flags)
+def files_with_bom(spark: SparkSession, root: str | list[str]) -> DataFrame:
+    """``file_path`` of the uncompressed files that start with a byte-order mark."""
+    lines = _raw_lines(spark, root).select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size"), "value"
+    )
+    sizes = lines.groupBy("file_path", "file_size").agg(F.sum(F.octet_length("value") + 1).alias("n_bytes"))
+    return sizes.where(_has_bom(F.col("n_bytes"))).select("file_path")
 
 
 def split_offsets(tagged: DataFrame) -> DataFrame:
     """One row per file split: lines before it, its first row id, BOM flag."""
-    stats = tagged.groupBy("file_path", "block_start").agg(
-        F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_id")
+    stats = tagged.groupBy("file_path", "file_size", "block_start").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("row_id").alias("first_id"),
+        F.sum(F.octet_length("value") + 1).alias("n_bytes"),
     )
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stats.withColumn("lines_before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    schema = T.StructType(offsets.schema.fields + [T.StructField("has_bom", T.BooleanType(), False)])
-    return offsets.mapInPandas(mark_bom_flags, schema).drop("n")
-
-
-def _broadcast_if_bounded(spark: SparkSession, tagged: DataFrame, offsets: DataFrame) -> DataFrame:
-    n_files = len(tagged.inputFiles())
-    n_partitions = tagged.rdd.getNumPartitions()
-    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    limit = int(str(threshold).lower().rstrip("b")) if str(threshold).lstrip("-").rstrip("bB").isdigit() else -1
-    bound_bytes = (n_files + n_partitions) * SPLIT_ROW_BYTES
-    if 0 <= bound_bytes <= limit:
-        return F.broadcast(offsets)
-    return offsets
+    n_bytes = F.sum("n_bytes").over(Window.partitionBy("file_path"))
+    return stats.select(
+        "file_path",
+        "block_start",
+        "first_id",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("lines_before"),
+        _has_bom(n_bytes).alias("has_bom"),
+    )
 
 
 def number_lines(spark: SparkSession, root: str, tagged: DataFrame, rows: DataFrame | None = None) -> DataFrame:
@@ -111,14 +105,13 @@ def number_lines(spark: SparkSession, root: str, tagged: DataFrame, rows: DataFr
     """
     if rows is None:
         rows = tagged
-    offsets = _broadcast_if_bounded(spark, tagged, split_offsets(tagged))
     root_path = fs.qualified(spark, root)
     prefix_len = F.length(_path_part(F.lit(root_path.rstrip("/") + "/")))
-    joined = rows.join(offsets, ["file_path", "block_start"])
+    joined = rows.join(split_offsets(tagged), ["file_path", "block_start"])
     line_no = F.col("lines_before") + (F.col("row_id") - F.col("first_id")) + 1
     value = F.when(F.col("has_bom") & (line_no == 1), F.concat(F.lit(BOM), F.col("value"))).otherwise(F.col("value"))
     return joined.select(
-        _path_part(F.col("file_path")).substr(prefix_len + 1, F.lit(1 << 30)).alias("src_file"),
+        _path_part(_decoded(F.col("file_path"))).substr(prefix_len + 1, F.lit(1 << 30)).alias("src_file"),
         line_no.cast("bigint").alias("line_no"),
         value.alias("value"),
     )
@@ -138,15 +131,3 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     so use ``scan_lines`` where it matters.
     """
     return _raw_lines(spark, path).select(F.col("_metadata.file_path").alias("file_path"), "value")
-
-
-def count_file_lines(spark: SparkSession, root: str) -> DataFrame:
-    """(src_file, n_lines) for every non-empty file under ``root``, in one scan."""
-    root_path = fs.qualified(spark, root)
-    prefix_len = F.length(_path_part(F.lit(root_path.rstrip("/") + "/")))
-    counted = _raw_lines(spark, root).groupBy(F.col("_metadata.file_path").alias("file_path")).agg(
-        F.count(F.lit(1)).alias("n_lines")
-    )
-    return counted.select(
-        _path_part(F.col("file_path")).substr(prefix_len + 1, F.lit(1 << 30)).alias("src_file"), "n_lines"
-    )

@@ -161,7 +161,7 @@ def test_publish_keeps_the_previous_report(spark, work_dir):
     first = spark.createDataFrame([("1,2,1",)], "value string")
     second = spark.createDataFrame([("1,2,4",), ("2,3,1",)], "value string")
     assert publish_report(first, path) is None
-    archive = publish_report(second, path)
+    archive = publish_report(second, path, single_file=True)
     assert archive is not None and archive.startswith(f"{path}-")
     assert Counter(rows_of(read_report_lines(spark, archive))) == Counter([("1,2,1",)])
     assert Counter(rows_of(read_report_lines(spark, path))) == Counter([("1,2,4",), ("2,3,1",)])

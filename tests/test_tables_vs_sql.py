@@ -33,6 +33,7 @@ JOBS = [
     (tables.stored_report_top_pairs, tables_sql.STORED_REPORT_TOP_PAIRS_SQL),
     (tables.stored_report_health, tables_sql.STORED_REPORT_HEALTH_SQL),
     (tables.stored_report_changes, tables_sql.STORED_REPORT_CHANGES_SQL),
+    (tables.run_differences, tables_sql.RUN_DIFFERENCES_SQL),
     (tables.report_round_trip, tables_sql.REPORT_ROUND_TRIP_SQL),
     (tables.quarantined_lines, tables_sql.QUARANTINED_LINES_SQL),
     (tables.published_report_versions, tables_sql.PUBLISHED_REPORT_VERSIONS_SQL),

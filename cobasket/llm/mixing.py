@@ -56,7 +56,9 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> np.
         yield pd.DataFrame({"weights": [fit([(x, int(d == name)) for _, x, d in rows]).tobytes() for name in domains]})
 
     rows = texts.coalesce(1).mapInPandas(fitted, "weights binary").collect()
-    return np.stack([np.frombuffer(r["weights"], np.float32) for r in rows]).reshape(len(domains), (1 << FEATURE_BITS) + 1)
+    if not rows:  # an empty table has no partition that could give weights
+        return np.zeros((len(domains), (1 << FEATURE_BITS) + 1), np.float32)
+    return np.stack([np.frombuffer(r["weights"], np.float32) for r in rows])
 
 
 def posteriors(text: Column, weights: np.ndarray) -> Column:

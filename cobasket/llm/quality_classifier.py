@@ -100,8 +100,9 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality") -> np.ndar
         rows.sort(key=lambda r: crc32(str(r[0]).encode()))
         yield pd.DataFrame({"weights": [fit([(sparse, y) for _, sparse, y in rows]).tobytes()]})
 
-    (row,) = texts.coalesce(1).mapInPandas(fitted, "weights binary").collect()
-    return np.frombuffer(row["weights"], np.float32)
+    rows = texts.coalesce(1).mapInPandas(fitted, "weights binary").collect()
+    # An empty table has no partition that could give weights.
+    return np.frombuffer(rows[0]["weights"], np.float32) if rows else np.zeros((1 << FEATURE_BITS) + 1, np.float32)
 
 
 def score(text: Column, weights: np.ndarray) -> Column:

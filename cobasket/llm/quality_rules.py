@@ -100,15 +100,11 @@ def language_references(docs: DataFrame, text: str, key: str) -> DataFrame:
     documents' shares, which a minority of odd documents can't move; ``ref_words``
     maps a word to its share of all words, with "" for all but the common words.
     """
-    n_chars = sum((F.col(f"_n_{c}") for c in CLASS_NAMES), F.lit(0))
-    medians = [F.percentile_approx(F.col(f"_n_{c}") / n_chars, 0.5, 1000) for c in CLASS_NAMES]
-    chars = (
-        with_char_classes(docs.select(key, text), text)
-        .where(n_chars > 0)
-        .groupBy(key)
-        .agg(F.array(*medians).alias("usual"))
-        .select(key, _shares(F.col("usual")).alias("ref_chars"))
+    shares = with_char_classes(docs.select(key, text).where(F.length(text) > 0), text).select(
+        key, _shares(F.array(*[f"_n_{c}" for c in CLASS_NAMES])).alias("shares")
     )
+    medians = [F.percentile_approx(F.get("shares", F.lit(i)), 0.5, 1000) for i in range(len(CLASS_NAMES))]
+    chars = shares.groupBy(key).agg(F.array(*medians).alias("usual")).select(key, _shares(F.col("usual")).alias("ref_chars"))
     words = (
         docs.select(key, F.explode(words_of(F.lower(text))).alias("word"))
         .withColumn("word", F.when(F.col("word").isin(COMMON_WORDS), F.col("word")).otherwise(""))

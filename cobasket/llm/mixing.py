@@ -83,7 +83,15 @@ def rate(shares: Column, steps: list[list[float]]) -> Column:
         taken = F.array(*[F.array(*map(F.lit, s)) for s in steps])
         dot = lambda s: F.aggregate(F.zip_with(shares, s, lambda p, x: p * x), F.lit(0.0), lambda a, x: a + x)
         out = F.aggregate(taken, out, lambda r, s: F.greatest(r - dot(s), F.lit(0.0)))
-    return F.round(out, 2)
+    return out
+
+
+def final_rate(shares: Column, steps: list[list[float]]) -> Column:
+    """The rate to two places, so that documents close to 1 are used just once.
+
+    The steps are fitted on exact rates: rounded ones make the totals jump.
+    """
+    return F.round(rate(shares, steps), 2)
 
 
 def fit_rates(members: DataFrame, targets: dict[str, float]) -> list[list[float]]:
@@ -129,7 +137,7 @@ def document_rates(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     _, members, steps = fitted_mixture(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     shares = [F.get("shares", k).alias(f"p_{name}") for k, name in enumerate(TARGETS)]
-    rated = members.select("doc_id", "tokens", *shares, rate(F.col("shares"), steps).alias("rate"))
+    rated = members.select("doc_id", "tokens", *shares, final_rate(F.col("shares"), steps).alias("rate"))
     return rated.withColumn("copies", copies(F.col("rate"), "doc_id"))
 
 
@@ -140,7 +148,7 @@ def mix_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     documents are alike, and all stay.
     """
     weights, _, steps = fitted_mixture(docs, labels)
-    uses = copies(rate(F.col("_shares"), steps), "doc_id")
+    uses = copies(final_rate(F.col("_shares"), steps), "doc_id")
     repeated = docs.withColumn("_shares", posteriors(F.col("text"), weights)).withColumn(
         "_use", F.explode(F.array_repeat(F.lit(1), uses))
     )

@@ -139,6 +139,16 @@ def test_classifier_and_mixing(spark, tmp_path):
     assert mixed.columns == docs.columns and len(set(ids) & set(range(60))) >= 57 and sum(60 <= i < 90 for i in ids) < 15
 
 
+def test_rates_reach_the_targets_in_few_steps(spark):
+    rnd = random.Random(3)
+    toxic = [rnd.random() ** 8 if i % 10 else 0.99 for i in range(3000)]
+    members = spark.createDataFrame([(rnd.randrange(1, 900), [1 - p, p]) for p in toxic], "tokens long, shares array<double>")
+    steps = mixing.fit_rates(members, mixing.TARGETS)
+    used = F.col("tokens") * mixing.rate(F.col("shares"), steps)
+    plain, bad = members.agg(*[F.sum(used * F.get("shares", k)) for k in (0, 1)]).first()
+    assert len(steps) < mixing.MAX_STEPS / 2 and abs(bad / (plain + bad) - mixing.TARGETS["toxic"]) < 0.001
+
+
 def test_page_text():
     page = """<html><head><title>T</title></head><body class="no-sidebar"><header>Site name and more</header>
     <div class="ad">Buy this now and here</div><main><h1>Head &amp; line</h1><p>One  two&nbsp;<b>th</b>ree<script>x = "</p>"</script>

@@ -98,23 +98,29 @@ def fit_rates(members: DataFrame, targets: dict[str, float]) -> list[list[float]
     """Steps that bring the domains' expected tokens to their targets.
 
     ``members`` has ``tokens`` and ``shares``, in the order of ``targets``. The domain
-    with the largest target keeps its tokens, and the other totals follow from it. Only
-    one sum for each domain reaches the driver at each step. A domain without any
-    tokens is left alone.
+    with the largest target keeps its tokens, and the other totals follow from it. Each
+    step is the gradient of the squared gaps, scaled by how far the domains overlap in
+    documents still in use. Only a few sums reach the driver at each step. A domain
+    without any tokens is left alone.
     """
-    main = max(range(len(targets)), key=[*targets.values()].__getitem__)
+    domains = range(len(targets))
+    wanted = np.array([*targets.values()])
+    main = int(wanted.argmax())
     steps: list[list[float]] = []
-    held: list[float] = []
-    goals: list[float] = []
+    goals = None
     while len(steps) < MAX_STEPS:
-        used = F.col("tokens") * rate(F.col("shares"), steps)
-        sums = members.agg(*[F.coalesce(F.sum(used * F.get("shares", k)), F.lit(0.0)) for k in range(len(targets))]).first()
-        held = held or [*sums]
-        goals = goals or [held[main] / [*targets.values()][main] * t for t in targets.values()]
-        gaps = [s - g for s, g in zip(sums, goals, strict=True)]
-        if max(map(abs, gaps)) <= TOLERANCE * sum(goals):
+        rated = members.select("tokens", "shares", rate(F.col("shares"), steps).alias("rate"))
+        in_use = F.when(F.col("rate") > 0, F.col("tokens"))
+        totals = [F.col("tokens") * F.col("rate") * F.get("shares", k) for k in domains]
+        overlaps = [in_use * F.get("shares", j) * F.get("shares", k) for j in domains for k in domains]
+        sums = np.array(rated.agg(*[F.coalesce(F.sum(x), F.lit(0.0)) for x in totals + overlaps]).first())
+        totals, overlaps = sums[: len(wanted)], sums[len(wanted) :].reshape(len(wanted), -1)
+        if goals is None:
+            goals = np.where(totals > 0, totals[main] / wanted[main] * wanted, 0.0)
+        gaps = totals - goals
+        if abs(gaps).max() <= TOLERANCE * goals.sum():
             break
-        steps.append([gap / h if h else 0.0 for gap, h in zip(gaps, held, strict=True)])
+        steps.append(np.linalg.lstsq(overlaps, gaps)[0].tolist())
     return steps
 
 
@@ -129,7 +135,7 @@ def fitted_mixture(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, Data
     weights = fit_domains(docs, labelled_domains(labels), [*TARGETS])
     tokens = F.size(words_of(F.col("text"))).cast("bigint")
     members = stored(docs.select("doc_id", tokens.alias("tokens"), posteriors(F.col("text"), weights).alias("shares")), "members")
-    return weights, members, fit_rates(members, TARGETS)
+    return weights, members, fit_rates(members, TARGETS) if weights.any() else []
 
 
 def document_rates(spark: SparkSession, folder: str) -> DataFrame:

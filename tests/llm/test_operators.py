@@ -134,6 +134,7 @@ def test_classifier_and_mixing(spark, tmp_path):
     weights = quality_classifier.train(docs, labels)
     scores = {r.doc_id: r.s for r in docs.select("doc_id", quality_classifier.score(F.col("text"), weights).alias("s")).collect()}
     assert min(scores[i] for i in range(60)) > 0.5 > max(scores[i] for i in range(60, 90)) and scores[90] == scores[91]
+    assert mixing.mix_documents(docs, labels.limit(0)).count() == docs.count()
     mixed = mixing.mix_documents(docs, labels)
     ids = [r.doc_id for r in mixed.collect()]
     assert mixed.columns == docs.columns and len(set(ids) & set(range(60))) >= 57 and sum(60 <= i < 90 for i in ids) < 15

@@ -19,7 +19,7 @@ from cobasket.llm.words import let, shingle_hashes, words_of
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-#: Shorter lines, such as headings and greetings, may repeat.
+#: Shorter lines have too few windows to match nearly; they only match when equal.
 MIN_WORDS = 10
 #: Windows are counted by their hash in a table of fixed size. A collision makes a
 #: window seem more frequent; that costs time but no match.
@@ -29,11 +29,11 @@ TOKEN_BITS = 56
 
 
 def numbered_lines(docs: DataFrame) -> DataFrame:
-    """Lines with enough words: ``at`` (document and line number), ``line`` and its key."""
+    """Lines with a word: ``at`` (document and line number), ``line`` and its key."""
     line = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     return (
         docs.select("doc_id", F.xxhash64("text").alias("text_key"), line)
-        .where(F.length("line") >= 2 * MIN_WORDS - 1)
+        .where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
         .select(F.struct("doc_id", "text_key", "line_no").alias("at"), "line", F.xxhash64("line").alias("key"))
     )
 
@@ -108,8 +108,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     lines = numbered_lines(docs)
     matches = stored(matching_lines(lines), "line-matches")
-    enough = F.size(words_of(F.col("line"))) >= MIN_WORDS
-    texts = stored(lines.where(enough).groupBy("key").agg(F.min("at").alias("first"), F.count("*").alias("n")), "line-texts")
+    texts = stored(lines.groupBy("key").agg(F.min("at").alias("first"), F.count("*").alias("n")), "line-texts")
     linked = matches.unionByName(matches.select(F.col("b").alias("a"), F.col("a").alias("b")))
     earlier = (
         linked.join(texts.select(F.col("key").alias("b"), F.col("first").alias("other")), "b")
@@ -131,8 +130,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated lines cut from ``text``, and ``n_lines``, ``n_removed``, ``n_links``.
 
-    Lines of fewer than ``MIN_WORDS`` words stay, and so do all documents: one whose
-    lines all repeat has an empty text. A null text stays null and has no lines. Rows
+    Lines without a word stay, and so do all documents: one whose lines all repeat has
+    an empty text. A null text stays null and has no lines. Rows
     with the same ``doc_id`` and text count as one document. A null ``doc_id`` comes
     before all others.
     """

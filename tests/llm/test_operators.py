@@ -102,8 +102,14 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
     near = first + " indeed"
     texts = [f"{first}\nShort line\n{other}", f"Short line\n{near}\n{prose(6, 30)}", first, None, "", f"{first}\n{first}"]
     rows = line_dedup.without_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
-    assert [r.text for r in rows] == [texts[0], f"Short line\n{prose(6, 30)}", "", None, "", ""]
-    assert [r.n_removed for r in rows] == [0, 1, 1, 0, 0, 2]
+    assert [r.text for r in rows] == [texts[0], prose(6, 30), "", None, "", ""]
+    assert [r.n_removed for r in rows] == [0, 2, 1, 0, 0, 2]
+
+
+def test_short_lines_go_and_lines_without_a_word_stay(spark):
+    texts = ["Menu\n \n\nRead more about this", "Read more about this\n\n \nMenu\nown", "menu"]
+    rows = line_dedup.without_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], "\n \nown", "menu"]
 
 
 def test_fingerprints(spark, odd_texts):

@@ -1,10 +1,10 @@
 """Removal of lines that repeat an earlier line, exactly or nearly.
 
-Lines are sets of their five-word windows, and two lines match if their sets have
-0.8 of their union in common. An exact set-similarity join finds all matches: the
-windows of each line are put in order of rarity, and two lines that match must
-share one of the first of these. Lengths and positions of a shared window rule out
-most other pairs, and the rest is compared in full.
+Lines are sets of their words, and two lines match if their sets have 0.8 of their
+union in common. An exact set-similarity join finds all matches: the words of each
+line are put in order of rarity, and two lines that match must share two neighbours
+among the first of these. Lengths and positions of shared neighbours rule out most
+other pairs, and the rest is compared in full.
 """
 
 from __future__ import annotations
@@ -15,17 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobasket.llm.stored import small, stored
-from cobasket.llm.words import let, shingle_hashes, words_of
+from cobasket.llm.words import let, words_of
 
-SHINGLE_WORDS = 5
 PERCENT = 80
-#: Shorter lines have too few windows to match nearly; they only match when equal.
-MIN_WORDS = 10
-#: Windows are counted by their hash in a table of fixed size. A collision makes a
-#: window seem more frequent; that costs time but no match.
+#: Words are counted by their hash in a table of fixed size. A collision makes a
+#: word seem more frequent; that costs time but no match.
 RARITY_BITS = 16
 SCALE = 3
 TOKEN_BITS = 56
+#: Sets with up to this many words in all are sent to all tasks.
+SMALL_WORDS = 4_000_000
 
 
 def numbered_lines(docs: DataFrame) -> DataFrame:
@@ -39,13 +38,12 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
 
 
 def line_set(line: Column) -> Column:
-    """Hashes of the line's distinct windows; null if it has too few words."""
-    hashes = let(words_of(line), lambda w: F.when(F.size(w) >= MIN_WORDS, shingle_hashes(w, SHINGLE_WORDS)))
-    return F.array_distinct(hashes)
+    """Hashes of the line's distinct words."""
+    return F.transform(F.array_distinct(words_of(line)), lambda w: F.xxhash64(w))
 
 
 def rarity_table(lines: DataFrame) -> bytes:
-    """How frequent the windows of each hash bucket are in all lines, on a logarithmic scale from 0 to 127."""
+    """How frequent the words of each hash bucket are in all lines, on a logarithmic scale from 0 to 127."""
     hashes = lines.select(F.explode(line_set(F.col("line"))).alias("h"))
     counts = hashes.groupBy(F.pmod("h", F.lit(1 << RARITY_BITS)).cast("int").alias("bucket")).count()
     table = bytearray(1 << RARITY_BITS)
@@ -55,46 +53,57 @@ def rarity_table(lines: DataFrame) -> bytes:
 
 
 def postings(lines: DataFrame, rarity: bytes) -> DataFrame:
-    """``token``, ``key``, ``n`` and ``place``: the windows of each line that a match must share.
+    """``token``, ``key``, ``n``, ``place`` and ``before``: neighbours in each line's set, of which a match must share one.
 
-    Of n windows in any fixed order, two sets that have enough in common share one
-    of the first n - ceil(n * PERCENT / 100) + 1 of each.
+    Take sets in any fixed order of words, one of n words with x that the other lacks,
+    and y the other way round. If two words in common are never neighbours in both,
+    x + y words must part them, so the first that are end at place 2x + y + 2 at most.
+    For sets that match, 2x + y is at most n * 2 * (100 - PERCENT) / 100. ``before`` is
+    the word in front of the two. A set of one word has that word alone.
     """
 
-    def prefix(hashes: Column) -> Column:
-        def token(h: Column) -> Column:
-            entry = F.substr(F.lit(rarity), F.pmod(h, F.lit(1 << RARITY_BITS)).cast("int") + 1, F.lit(1))
-            return F.shiftleft(F.ascii(entry.cast("string")).cast("bigint"), TOKEN_BITS).bitwiseOR(h.bitwiseAND((1 << TOKEN_BITS) - 1))
+    def token(h: Column) -> Column:
+        entry = F.substr(F.lit(rarity), F.pmod(h, F.lit(1 << RARITY_BITS)).cast("int") + 1, F.lit(1))
+        return F.shiftleft(F.ascii(entry.cast("string")).cast("bigint"), TOKEN_BITS).bitwiseOR(h.bitwiseAND((1 << TOKEN_BITS) - 1))
 
-        n = F.size(hashes)
-        length = n - F.ceil(n * PERCENT / 100).cast("int") + 1
-        first = F.slice(F.sort_array(F.transform(hashes, token)), 1, length)
-        return F.transform(first, lambda t, i: F.struct(t.alias("token"), n.alias("n"), i.alias("place")))
+    def neighbours(words: Column) -> Column:
+        n = F.size(words)
+        length = F.floor(n * (2 * (100 - PERCENT)) / 100).cast("int") + 1
 
-    found = let(line_set(F.col("line")), lambda h: F.when(h.isNotNull(), prefix(h)))
-    return lines.select("key", F.inline(found)).groupBy("token", "key").agg(F.min("n").alias("n"), F.min("place").alias("place"))
+        def both(word: Column, i: Column) -> Column:
+            two = F.xxhash64(word, F.get(words, i + 1))
+            return F.struct(two.alias("token"), n.alias("n"), i.alias("place"), F.get(words, i - 1).alias("before"))
+
+        return F.transform(F.slice(words, 1, length), both)
+
+    ordered = F.sort_array(F.transform(line_set(F.col("line")), token))
+    return lines.select("key", F.inline(let(ordered, neighbours)))
 
 
 def matching_lines(lines: DataFrame) -> DataFrame:
     """Keys ``a`` and ``b`` (a < b) of all pairs of different lines that match."""
     posted = stored(postings(lines, rarity_table(lines)), "postings")
-    shared = stored(posted.groupBy("token").count().where("count > 1").select("token"), "shared-windows")
-    posted = posted.join(shared, "token")
-    a = posted.select("token", F.col("key").alias("a"), F.col("n").alias("na"), F.col("place").alias("pa"))
-    b = posted.select("token", F.col("key").alias("b"), F.col("n").alias("nb"), F.col("place").alias("pb"))
-    needed = (F.col("na") + F.col("nb")) * PERCENT / (100 + PERCENT)
+    shared = posted.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("token")
+    posted = stored(posted.join(small(stored(shared, "shared-neighbours")), "token").dropDuplicates(["token", "key"]), "shared-postings")
+    a = posted.select("token", *[F.col(c).alias(f"{c}_a") for c in ("key", "n", "place", "before")])
+    b = posted.select("token", *[F.col(c).alias(f"{c}_b") for c in ("key", "n", "place", "before")])
+    needed = (F.col("n_a") + F.col("n_b")) * PERCENT / (100 + PERCENT)
     near = (
-        (F.col("a") < F.col("b"))
-        & (100 * F.least("na", "nb") >= PERCENT * F.greatest("na", "nb"))
-        & (F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb")) + F.least("pa", "pb") >= needed)
+        (F.col("key_a") < F.col("key_b"))
+        # With the same word in front, the pair is found one place earlier.
+        & ~F.coalesce(F.col("before_a") == F.col("before_b"), F.lit(False))
+        & (100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b"))
+        & (F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b")) + F.least("place_a", "place_b") >= needed)
     )
-    pairs = stored(a.join(b, "token").where(near).select("a", "b").distinct(), "line-pairs")
+    pairs = stored(a.join(b, "token").where(near).select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct(), "line-pairs")
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "line-keys")
     sets = stored(
-        lines.join(small(wanted), "key").dropDuplicates(["key"]).select("key", line_set(F.col("line")).alias("windows")), "line-sets"
+        lines.join(small(wanted), "key").dropDuplicates(["key"]).select("key", line_set(F.col("line")).alias("words")), "line-sets"
     )
-    both = pairs.join(sets.select(F.col("key").alias("a"), F.col("windows").alias("wa")), "a").join(
-        sets.select(F.col("key").alias("b"), F.col("windows").alias("wb")), "b"
+    if (sets.agg(F.sum(F.size("words"))).first()[0] or 0) <= SMALL_WORDS:
+        sets = F.broadcast(sets)
+    both = pairs.join(sets.select(F.col("key").alias("a"), F.col("words").alias("wa")), "a").join(
+        sets.select(F.col("key").alias("b"), F.col("words").alias("wb")), "b"
     )
     common = F.size(F.array_intersect("wa", "wb"))
     return both.where(100 * common >= PERCENT * (F.size("wa") + F.size("wb") - common)).select("a", "b")

@@ -112,6 +112,23 @@ def test_short_lines_go_and_lines_without_a_word_stay(spark):
     assert [r.text for r in rows] == [texts[0], "\n \nown", "menu"]
 
 
+def test_lines_match_by_their_words_as_in_brute_force(spark):
+    rnd = random.Random(4)
+    one_changed = [" ".join(VOCABULARY[:20]), " ".join([*VOCABULARY[:9], "changed", *VOCABULARY[10:20]])]
+    lines = set(one_changed)
+    for n in [1, 2, 3, 4, 5, 6, 9, 14, 20, 33, 48] * 3:
+        words = rnd.sample(VOCABULARY, n)
+        for _ in range(6):
+            changed = [rnd.choice(VOCABULARY) if rnd.random() < 0.08 else w for w in words if rnd.random() > 0.04]
+            lines.add(" ".join(changed or words))
+    sets = {line: frozenset(line.split()) for line in lines}
+    want = {frozenset((a, b)) for a in lines for b in lines if a != b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    numbered = line_dedup.numbered_lines(documents(spark, ["\n".join(sorted(lines))]))
+    keys = {r.key: r.line for r in numbered.collect()}
+    got = [frozenset((keys[r.a], keys[r.b])) for r in line_dedup.matching_lines(numbered).collect()]
+    assert len(got) == len(set(got)) and set(got) == want and frozenset(one_changed) in want
+
+
 def test_fingerprints(spark, odd_texts):
     prints = documents(spark, odd_texts).withColumn("f", fingerprints.fingerprint(F.col("text")))
     found = {r.doc_id: r.f for r in prints.collect()}

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cobasket.llm.stored import stored
 from cobasket.llm.words import WHITE_SPACE, let, shingle_hashes, words_of
 
 #: Frequent function words of English, French, German and Spanish.
@@ -43,9 +44,9 @@ MAX_WORD_DISTANCE = 0.45
 #: for them, and common words aren't compared.
 MIN_WORDS_FOR_DISTANCES = 100
 MAX_CHAR_DISTANCE_SHORT = 0.21
-#: A language with a smaller share of the documents is compared with all documents
-#: together, so there are at most 1 / share references.
-MIN_LANGUAGE_SHARE = 0.01
+#: Fewer documents don't show how a language usually looks; they are compared with
+#: all documents together.
+MIN_LANGUAGE_DOCUMENTS = 20
 
 
 def repeated_words(words: Column) -> Column:
@@ -85,36 +86,51 @@ def with_char_classes(docs: DataFrame, text: str) -> DataFrame:
     return out.withColumn("_n_other", F.length("_rest").cast("bigint")).drop("_rest")
 
 
-def language_key(docs: DataFrame, lang: str) -> Column:
-    """The document's language, or "" for null and for languages with few documents."""
-    least = MIN_LANGUAGE_SHARE * docs.count()
-    large = docs.where(F.col(lang).isNotNull()).groupBy(lang).count().where(F.col("count") >= least)
-    names = sorted(r[0] for r in large.collect())
-    return F.when(F.col(lang).isin(names), F.col(lang)).otherwise("") if names else F.lit("")
+def _and_all(lang: str) -> Column:
+    """One row for the language and one for all documents, which has null."""
+    return F.explode(F.array_distinct(F.array(F.col(lang), F.lit(None)))).alias("_lang")
 
 
-def language_references(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """One row per value of ``key``: usual shares of character classes and common words.
+def language_references(docs: DataFrame, text: str, lang: str) -> DataFrame:
+    """Usual shares of character classes and common words: a row per language, and one with a null ``_lang`` for all documents.
 
     ``ref_chars`` follows ``CLASS_NAMES`` and is made of the medians of the
     documents' shares, which a minority of odd documents can't move; ``ref_words``
     maps a word to its share of all words, with "" for all but the common words.
+    ``n_docs`` counts the documents that aren't empty.
     """
-    shares = with_char_classes(docs.select(key, text).where(F.length(text) > 0), text).select(
-        key, _shares(F.array(*[f"_n_{c}" for c in CLASS_NAMES])).alias("shares")
+    shares = with_char_classes(docs.select(lang, text).where(F.length(text) > 0), text).select(
+        lang, _shares(F.array(*[f"_n_{c}" for c in CLASS_NAMES])).alias("shares")
     )
     medians = [F.percentile_approx(F.get("shares", F.lit(i)), 0.5, 1000) for i in range(len(CLASS_NAMES))]
-    chars = shares.groupBy(key).agg(F.array(*medians).alias("usual")).select(key, _shares(F.col("usual")).alias("ref_chars"))
+    chars = (
+        shares.select(_and_all(lang), "shares")
+        .groupBy("_lang")
+        .agg(F.array(*medians).alias("usual"), F.count(F.lit(1)).alias("n_docs"))
+        .select("_lang", "n_docs", _shares(F.col("usual")).alias("ref_chars"))
+    )
     words = (
-        docs.select(key, F.explode(words_of(F.lower(text))).alias("word"))
+        docs.select(lang, F.explode(words_of(F.lower(text))).alias("word"))
         .withColumn("word", F.when(F.col("word").isin(COMMON_WORDS), F.col("word")).otherwise(""))
-        .groupBy(key, "word")
+        .groupBy(lang, "word")
         .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy(key)
+        .select(_and_all(lang), "word", "n")
+        .groupBy("_lang", "word")
+        .agg(F.sum("n").alias("n"))
+        .groupBy(F.col("_lang").alias("_words_lang"))
         .agg(F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias("counts"), F.sum("n").alias("total"))
-        .select(key, F.transform_values("counts", lambda _, n: n / F.col("total")).alias("ref_words"))
+        .select("_words_lang", F.transform_values("counts", lambda _, n: n / F.col("total")).alias("ref_words"))
     )
-    return chars.join(words, key, "left")
+    return chars.join(words, F.col("_lang").eqNullSafe(F.col("_words_lang")), "left").drop("_words_lang")
+
+
+def with_references(docs: DataFrame, references: DataFrame, lang: str) -> DataFrame:
+    """Adds ``ref_chars`` and ``ref_words`` of the document's language, or of all documents if it has few or none."""
+    enough = F.col("_lang").isNotNull() & (F.col("n_docs") >= MIN_LANGUAGE_DOCUMENTS)
+    own = references.where(enough).select("_lang", F.struct("ref_chars", "ref_words").alias("_own"))
+    together = references.where("_lang IS NULL").select(F.struct("ref_chars", "ref_words").alias("_all"))  # one row
+    joined = docs.join(own, F.col(lang) == F.col("_lang"), "left").join(F.broadcast(together), how="left")
+    return joined.withColumn("_own", F.coalesce("_own", "_all")).select(*docs.columns, "_own.*")
 
 
 def _shares(counts: Column) -> Column:
@@ -179,14 +195,15 @@ def quality_profile(docs: DataFrame, text: str = "text", lang: str = "lang") ->
 
     Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed``, ``char_distance``, ``word_distance`` and
-    ``kept``. A null text counts as empty and fails the base rules; a null or
-    rare language is compared with all such documents together. Rows are judged
-    one by one, so repeated rows and repeated ids stay as they are.
+    ``kept``. A null text counts as empty and fails the base rules; documents of no
+    language, or of one with few documents, are compared with all documents. Rows are
+    judged one by one, so repeated rows and repeated ids stay as they are.
     """
     added = "n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed char_distance word_distance kept".split()
-    keyed = docs.select(*[c for c in docs.columns if c not in added], language_key(docs, lang).alias("_key"))
-    references = language_references(keyed, text, "_key")  # at most 1 / MIN_LANGUAGE_SHARE + 1 rows
-    counted = with_char_classes(keyed, text).join(F.broadcast(references), "_key", "left")
+    docs = docs.select(*[c for c in docs.columns if c not in added])
+    # Stored, so that the size of this table decides how it is joined.
+    references = stored(language_references(docs, text, lang), "language-references")
+    counted = with_references(with_char_classes(docs, text), references, lang)
     body = F.coalesce(F.col(text), F.lit(""))
     words = let(
         words_of(body),
@@ -197,7 +214,7 @@ def quality_profile(docs: DataFrame, text: str = "text", lang: str = "lang") ->
     )
     n_chars = F.length(body).cast("bigint")
     judged = counted.select(
-        *[c for c in keyed.columns if c != "_key"],
+        *docs.columns,
         words.alias("_words"),
         (n_chars - F.col("_n_space")).alias("word_chars"),
         F.length(F.regexp_replace(body, r"[^#*$%&|<>]+", "")).cast("bigint").alias("n_symbols"),

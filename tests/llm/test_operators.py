@@ -150,6 +150,15 @@ def test_quality_rules(spark):
     assert (rows[60].n_symbols, rows[65].n_dup_lines, rows[63].n_words) == (199, 2, 0)
 
 
+def test_rare_languages_are_judged_by_their_own_texts(spark):
+    caseless = str.maketrans("abdefgiklmnorstuhT", "ابدهفغيكلمنورستعحط")  # made-up text in letters without case
+    texts = [(prose(i, 60), "en") for i in range(2600)]
+    texts += [(prose(i, 60).lower().translate(caseless), "ar") for i in range(24)] + [(prose(i, 60), None) for i in range(12)]
+    docs = spark.createDataFrame([(i, t, lang) for i, (t, lang) in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = quality_rules.keep_good_documents(docs).groupBy(F.coalesce("lang", F.lit("none")).alias("lang")).count()
+    assert {r["lang"]: r["count"] for r in kept.collect()} == {"en": 2600, "ar": 24, "none": 12}
+
+
 def test_classifier_and_mixing(spark, tmp_path):
     good, bad = [prose(i) for i in range(60)], [prose(i).replace(" ", " | ") for i in range(60, 90)]
     docs = documents(spark, [*good, *bad, None, ""])

@@ -124,9 +124,12 @@ def fit_rates(members: DataFrame, targets: dict[str, float]) -> list[list[float]
     return steps
 
 
-def copies(rates: Column, *key: str) -> Column:
-    """Whole number of uses whose average is the rate, fixed by a hash of the key."""
-    chance = F.pmod(F.xxhash64(*key), F.lit(1 << 20)) / (1 << 20)
+def copies(rates: Column, text_key: Column) -> Column:
+    """Whole number of uses whose average is the rate, fixed by a hash of ``doc_id`` and the text's own hash.
+
+    So documents that share a ``doc_id`` or have none get their uses one by one.
+    """
+    chance = F.pmod(F.xxhash64("doc_id", text_key), F.lit(1 << 20)) / (1 << 20)
     return F.floor(rates + chance).cast("int")
 
 
@@ -134,7 +137,8 @@ def fitted_mixture(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, Data
     """Classifier weights, each document's tokens and domain shares, and the steps for its rate."""
     weights = fit_domains(docs, labelled_domains(labels), [*TARGETS])
     tokens = F.size(words_of(F.col("text"))).cast("bigint")
-    members = stored(docs.select("doc_id", tokens.alias("tokens"), posteriors(F.col("text"), weights).alias("shares")), "members")
+    shares = posteriors(F.col("text"), weights).alias("shares")
+    members = stored(docs.select("doc_id", F.xxhash64("text").alias("text_key"), tokens.alias("tokens"), shares), "members")
     return weights, members, fit_rates(members, TARGETS) if weights.any() else []
 
 
@@ -143,8 +147,8 @@ def document_rates(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     _, members, steps = fitted_mixture(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     shares = [F.get("shares", k).alias(f"p_{name}") for k, name in enumerate(TARGETS)]
-    rated = members.select("doc_id", "tokens", *shares, final_rate(F.col("shares"), steps).alias("rate"))
-    return rated.withColumn("copies", copies(F.col("rate"), "doc_id"))
+    rated = members.select("doc_id", "text_key", "tokens", *shares, final_rate(F.col("shares"), steps).alias("rate"))
+    return rated.withColumn("copies", copies(F.col("rate"), F.col("text_key"))).drop("text_key")
 
 
 def mix_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -154,7 +158,7 @@ def mix_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     documents are alike, and all stay.
     """
     weights, _, steps = fitted_mixture(docs, labels)
-    uses = copies(final_rate(F.col("_shares"), steps), "doc_id")
+    uses = copies(final_rate(F.col("_shares"), steps), F.xxhash64("text"))
     repeated = docs.withColumn("_shares", posteriors(F.col("text"), weights)).withColumn(
         "_use", F.explode(F.array_repeat(F.lit(1), uses))
     )

@@ -91,7 +91,10 @@ def set_key(hashes: np.ndarray) -> int:
 
 
 def signed_documents(docs: DataFrame, k: int) -> DataFrame:
-    """For each document its set's size, key (``node``) and band keys; no node for an empty set."""
+    """For each document ``at``, its set's size, key (``node``) and band keys; no node for an empty set.
+
+    ``at`` tells documents apart that share a ``doc_id`` or have none, and puts the latter last.
+    """
 
     def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -99,14 +102,17 @@ def signed_documents(docs: DataFrame, k: int) -> DataFrame:
             yield pd.DataFrame(
                 {
                     "doc_id": batch["doc_id"],
+                    "text_key": batch["text_key"],
                     "n_shingles": [len(s) for s in sets],
                     "node": pd.array([set_key(s) if len(s) else None for s in sets], "Int64"),
                     "bands": [band_keys(signature(s)) if len(s) else None for s in sets],
                 }
             )
 
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    return rows.mapInPandas(signed, "doc_id bigint, n_shingles bigint, node bigint, bands array<bigint>")
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
+    found = rows.mapInPandas(signed, "doc_id bigint, text_key bigint, n_shingles bigint, node bigint, bands array<bigint>")
+    at = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    return found.select(at.alias("at"), "n_shingles", "node", "bands")
 
 
 def candidate_clusters(nodes: DataFrame) -> DataFrame:
@@ -124,19 +130,20 @@ def candidate_clusters(nodes: DataFrame) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, k: int) -> DataFrame:
-    """``node``, ``shingles`` and ``minima`` for the ``wanted`` nodes, from the documents ``doc_id`` that hold them."""
+    """``node``, ``shingles`` and ``minima`` for the ``wanted`` nodes, from the documents ``at`` that hold them."""
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for node, text in zip(batch["node"], batch["text"], strict=True):
                 s = shingle_set(text, k)
-                if len(s) and set_key(s) == node:  # another row may have the same doc_id
+                if len(s) and set_key(s) == node:
                     rows.append((node, s.tobytes(), signature(s).astype(np.uint16).tobytes()))
             yield pd.DataFrame(rows, columns=["node", "shingles", "minima"])
 
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("_id"), "text")
-    held = texts.join(small(wanted), F.col("_id").eqNullSafe(F.col("doc_id"))).select("node", "text")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("_id"), F.xxhash64("text").alias("_text_key"), "text")
+    same = F.col("_id").eqNullSafe(F.col("at.doc_id")) & (F.col("_text_key") == F.col("at.text_key"))
+    held = texts.join(small(wanted), same).select("node", "text")
     return held.mapInPandas(sets, "node bigint, shingles binary, minima binary").dropDuplicates(["node"])
 
 
@@ -191,40 +198,41 @@ def confirmed_links(clusters: DataFrame, sets: DataFrame, percent: int) -> DataF
     return pairs.join(sets, "node").groupBy("leader", "pair").applyInPandas(links, "a bigint, b bigint")
 
 
-def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
-    """For each document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
-
-    Documents are linked if their sets of ``k``-word shingles have ``percent`` of their
-    union in common. ``component_id`` is the smallest ``doc_id`` reachable by links, and
-    that document is kept. Documents without a word are linked with nothing. Rows that
-    repeat a ``doc_id`` are documents of their own; a null ``doc_id`` comes after others.
-    """
+def grouped_documents(docs: DataFrame, k: int, percent: int) -> DataFrame:
+    """For each document ``at``, ``n_shingles`` and ``first``, the ``at`` of the first document reachable by links."""
     signed = stored(signed_documents(docs, k), "signed")
     nodes = stored(
-        signed.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")), "nodes"
+        signed.where("node IS NOT NULL").groupBy("node").agg(F.min("at").alias("at"), F.first("bands").alias("bands")), "nodes"
     )
     clusters = stored(candidate_clusters(nodes), "candidates")
-    wanted = stored(nodes.join(clusters.select("node").distinct(), "node").select("node", "doc_id"), "wanted")
+    wanted = stored(nodes.join(clusters.select("node").distinct(), "node").select("node", "at"), "wanted")
     sets = stored(full_sets(docs, wanted, k), "full-sets")
     roots = connected_components(confirmed_links(clusters, sets, percent))
     members = stored(
-        roots.join(nodes.select("node", "doc_id"), "node").unionByName(
-            roots.select("root").distinct().withColumn("node", F.col("root")).join(nodes.select("node", "doc_id"), "node")
+        roots.join(nodes.select("node", "at"), "node").unionByName(
+            roots.select("root").distinct().withColumn("node", F.col("root")).join(nodes.select("node", "at"), "node")
         ),
         "members",
     )
-    firsts = stored(members.groupBy("root").agg(F.min("doc_id").alias("first")), "component-firsts")
+    firsts = stored(members.groupBy("root").agg(F.min("at").alias("first")), "component-firsts")
     linked = members.join(firsts, "root").select("node", "first")
     component = stored(
-        nodes.select("node", "doc_id").join(linked, "node", "left").select("node", F.coalesce("first", "doc_id").alias("component_id")), "node-components"
-    )
-    component_id = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return (
-        signed.drop("bands")
-        .join(component, "node", "left")
-        .select("doc_id", "n_shingles", component_id.alias("component_id"))
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        nodes.select("node", "at").join(linked, "node", "left").select("node", F.coalesce("first", "at").alias("first")), "node-components"
     )
+    return signed.drop("bands").join(component, "node", "left").select("at", "n_shingles", F.coalesce("first", "at").alias("first"))
+
+
+def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
+    """For each document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+
+    Documents are linked if their sets of ``k``-word shingles have ``percent`` of their
+    union in common. ``component_id`` is the smallest ``doc_id`` reachable by links, and
+    that document is kept. Documents without a word are linked with nothing. Rows that
+    repeat a ``doc_id`` with another text are documents of their own, and so are those
+    with a null ``doc_id``, which comes after others.
+    """
+    kept = F.col("at").eqNullSafe(F.col("first")).alias("kept")
+    return grouped_documents(docs, k, percent).select("at.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), kept)
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,10 +245,11 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
 
     Of rows that repeat both ``doc_id`` and text one stays.
     """
-    groups = stored(near_duplicates(docs), "groups")
-    removed = stored(groups.where("NOT kept").select(F.col("doc_id").alias("_id")).distinct(), "removed")
-    repeated = stored(groups.where("kept").groupBy(F.col("doc_id").alias("_id")).count().where("count > 1").select("_id"), "repeated")
-    same = F.col("doc_id").cast("bigint").eqNullSafe(F.col("_id"))
+    kept = F.col("at").eqNullSafe(F.col("first")).alias("kept")
+    groups = stored(grouped_documents(docs, 5, 80).select(F.col("at.doc_id").alias("_id"), F.col("at.text_key").alias("_text_key"), kept), "groups")
+    removed = stored(groups.where("NOT kept").select("_id", "_text_key").distinct(), "removed")
+    repeated = stored(groups.where("kept").groupBy("_id", "_text_key").count().where("count > 1").select("_id", "_text_key"), "repeated")
+    same = F.col("doc_id").cast("bigint").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_text_key"))
     kept = docs.join(small(removed), same, "left_anti")
     if repeated.isEmpty():
         return kept

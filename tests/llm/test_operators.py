@@ -59,6 +59,18 @@ def test_one_of_each_group_stays_and_repeated_rows_go(spark, odd_texts):
     assert len(ids) == len(set(ids)) and {0, 3, 4, 5, 6, 20} <= set(ids) and not {1, 7} & set(ids)
 
 
+def test_documents_without_an_id_or_with_a_shared_one_are_judged_one_by_one(spark):
+    near = prose(50) + " indeed"
+    rows = [(1, prose(50)), (None, near), (None, prose(51)), (None, prose(52)), (None, prose(52) + " indeed"), (2, prose(53)), (2, near), (2, prose(54))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in near_duplicates.keep_one_of_each_group(docs).collect()]
+    one_of_two = {(None, prose(52)), (None, prose(52) + " indeed")}
+    assert len(kept) == 5 and len(one_of_two & {*kept}) == 1
+    assert {*kept} - one_of_two == {(1, prose(50)), (None, prose(51)), (2, prose(53)), (2, prose(54))}
+    unnamed = spark.range(400).select(F.lit(None).cast("long").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    assert 120 < unnamed.agg(F.sum(mixing.copies(F.lit(0.5), F.xxhash64("text")))).first()[0] < 280
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, 101), (101, 100), (7, 7), (None, 3), (200, 100)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

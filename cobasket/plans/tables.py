@@ -8,6 +8,7 @@ lazy DataFrame.  Jobs that write (reports) use a new folder under the session's
 
 from __future__ import annotations
 
+import datetime
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -212,6 +213,9 @@ def daily_pair_counts(spark: SparkSession, root: str) -> DataFrame:
     table as applying them one at a time.
     """
     store = apply_days(
-        order_items(spark, root), fs.scratch_folder(spark, "daily-counts"), days_per_batch=BACKFILL_DAYS_PER_BATCH
+        order_items(spark, root),
+        fs.scratch_folder(spark, "daily-counts"),
+        days_per_batch=BACKFILL_DAYS_PER_BATCH,
+        end_day=datetime.date.max,  # the table is finished, its last day included
     )
     return store.counts()

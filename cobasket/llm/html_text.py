@@ -3,8 +3,8 @@
 A page is a sequence of words and tags. Each word scores 1 and each tag scores
 what labelled pages say about it: 0 if it is common inside main texts, the more
 below 0 the rarer it is there. One scan finds the stretch with the highest sum.
-Elements that never hold main text (menus, forms, scripts, adverts, comments of
-readers, ...) are passed over, wherever they stand.
+Elements beside the main text (menus, forms, scripts, adverts, comments of readers,
+...) are passed over, wherever they stand, unless the main text itself lies in them.
 """
 
 from __future__ import annotations
@@ -72,8 +72,11 @@ def is_side(name: str, attributes: str) -> bool:
     """Whether an element stands beside the main text, by its name or what it calls itself."""
     if name in SIDES:
         return True
-    if name in MAIN_ELEMENTS or name in ("html", "body"):
-        return False
+    return name not in (*MAIN_ELEMENTS, "html", "body") and has_side_name(attributes)
+
+
+def has_side_name(attributes: str) -> bool:
+    """Whether a class, id or role marks an element as standing beside the main text."""
     for quoted in NAMING.findall(attributes):
         for word in "".join(quoted).lower().split():
             parts = re.split("[-_]+", word)
@@ -85,17 +88,40 @@ def is_side(name: str, attributes: str) -> bool:
 def pieces(page: str) -> list[Piece]:
     """Tags and texts of a page in order, without elements beside the main text.
 
-    An element whose end tag is missing ends with the element around it.
+    Some pages lie wholly in a form or in a wrapper named like a side element. If no
+    element of MAIN_ELEMENTS stands outside of such, those inside are taken. If that
+    leaves no text, forms and names don't count as signs of a side element.
+    """
+    found, hidden = scanned(page)
+    if hidden and not any(p.inside for p in found):
+        found, _ = scanned(page, uncover=True)
+    if any(p.tag == PASSED_OVER for p in found) and not any(p.text.strip() for p in found):
+        found, _ = scanned(page, wrapped=True)
+    return found
+
+
+def scanned(page: str, uncover: bool = False, wrapped: bool = False) -> tuple[list[Piece], bool]:
+    """Tags and texts outside of side elements, and whether an element of MAIN_ELEMENTS lies in one.
+
+    ``uncover`` takes such an element too, unless its own name marks it. ``wrapped`` takes
+    forms and elements that only a name marks. An element whose end tag is missing ends
+    with the element around it.
     """
     found: list[Piece] = []
     opened: list[str] = []
     side = main = -1  # depth of the outermost such element that is open, or -1
+    around = -1  # depth of the side element around an uncovered one, or -1
+    hidden = False
     at = 0
 
     def close(depth: int) -> None:
-        nonlocal side, main
+        nonlocal side, main, around
         del opened[depth:]
-        side, main = (-1 if side >= depth else side), (-1 if main >= depth else main)
+        side = -1 if side >= depth else side
+        if main >= depth:
+            main = -1
+            if around >= 0:
+                side, around = (around if around < depth else -1), -1
 
     for m in MARKUP.finditer(page):
         if side < 0 and m.start() > at:
@@ -109,23 +135,27 @@ def pieces(page: str) -> list[Piece]:
             passed = side >= 0
             if name in opened:
                 close(len(opened) - 1 - opened[::-1].index(name))
-            if side < 0 and not passed:
+            if not passed:
                 found.append(Piece("/" + shown, "", main >= 0))
             continue
         if opened and (opened[-1] == "p" and name in BLOCKS or opened[-1] == name == "li"):
             close(len(opened) - 1)
         empty = name in VOIDS or m["rest"].endswith("/")
+        if side >= 0 and main < 0 and not empty and name in MAIN_ELEMENTS and not has_side_name(m["rest"]):
+            hidden = True
+            if uncover:
+                side, around = -1, side
         if side < 0:
-            beside = not empty and is_side(name, m["rest"])
+            beside = not empty and (name in SIDES and name != "form" if wrapped else is_side(name, m["rest"]))
             found.append(Piece(PASSED_OVER if beside else shown, "", main >= 0))
             side = len(opened) if beside else -1
         if not empty:
-            if main < 0 and name in MAIN_ELEMENTS:
+            if main < 0 and name in MAIN_ELEMENTS and (side < 0 or not uncover):
                 main = len(opened)
             opened.append(name)
     if side < 0 and at < len(page):
         found.append(Piece("", page[at:], main >= 0))
-    return found
+    return found, hidden
 
 
 def best_stretch(scores: list[float]) -> tuple[int, int]:

@@ -202,6 +202,18 @@ def test_page_text():
     assert html_text.main_text(None, {}) == "" and html_text.main_text("plain words", {}) == "plain words"
 
 
+def test_text_of_pages_that_lie_in_a_side_element():
+    menu, text = "<nav>Home and more</nav>", "<h1>Head</h1><p>One two three</p>"
+    for start, end in (("<form>", "</form>"), ("<div class='layout-sidebar'>", "</div>")):
+        for tag in ("article", "main", "div"):
+            page = f"<body>{start}{menu}<{tag}>{text}</{tag}><footer>Imprint</footer>{end}</body>"
+            assert html_text.main_text(page, {}) == "Head\nOne two three"
+    beside = "<aside><article>Read this too</article> and all of these other pages</aside>"
+    assert html_text.main_text(f"<body>{beside}<main>{text}</main>{beside}</body>", {}) == "Head\nOne two three"
+    comment = "<div class='comments'><article class='comment'>I agree with all of it</article></div>"
+    assert html_text.main_text(f"<body><form><main>{text}{comment}</main>Send or reset</form>{comment}</body>", {}) == "Head\nOne two three"
+
+
 def test_archives_of_both_versions(spark, tmp_path):
     def http(n: int, payload: str) -> str:
         return f"HTTP/1.1 200 OK\r\nX-N: {n}\r\nContent-Length: {len(payload)}\r\n\r\n{payload}"

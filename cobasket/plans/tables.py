@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from cobasket.operators import items as item_ops
 from cobasket.operators import lines as line_ops
 from cobasket.operators import pairs as pair_ops
+from cobasket.operators import recommendations
 from cobasket.operators import report_checks
+from cobasket.operators import rules
 from cobasket.sources import fs
 from cobasket.streaming.incremental import apply_days
 from cobasket.sources.reports import COUNT_COLUMNS, format_report, parse_report, read_report, read_report_lines, write_report
@@ -89,6 +91,48 @@ def replicated_items(spark: SparkSession, root: str) -> DataFrame:
     return item_ops.replicate_items(order_items(spark, root), REPLICATE_COPIES)
 
 
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """For every product, the ten products most often bought together with it."""
+    return recommendations.companions(order_pair_counts(spark, root))
+
+
+# Recommendations are learned from items loaded before this UTC instant and tested on later orders.
+BACKTEST_SPLIT = "2024-10-01T00:00:00Z"
+
+
+def recommendation_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Hits of earlier recommendations in each later order.
+
+    The overall hit rate is stored beside the orders, as a table of one row, and logged.
+    """
+    folder = fs.scratch_folder(spark, "recommendation-backtest")
+    split_at = F.lit(BACKTEST_SPLIT).cast("timestamp")
+    recommendations.hits_in_later_orders(order_items(spark, root), split_at).write.parquet(f"{folder}/orders")
+    orders = spark.read.parquet(f"{folder}/orders")
+    recommendations.hit_rate(orders).write.parquet(f"{folder}/hit_rate")
+    overall = spark.read.parquet(f"{folder}/hit_rate").first()
+    log.warning("recommendations hit %s of %s products in %s later orders, see %s/hit_rate", overall.n_hits, overall.n_products, overall.n_orders, folder)
+    return orders
+
+
+def customer_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """For every customer, ten products not bought yet that go best with those bought."""
+    lines = table(spark, root, "lineitem").select(F.col("l_orderkey").alias("order_id"), F.col("l_partkey").alias("product_id"))
+    orders = table(spark, root, "orders").select(F.col("o_orderkey").alias("order_id"), F.col("o_custkey").alias("customer_id"))
+    purchases = lines.join(orders, "order_id").select("customer_id", "product_id")
+    return recommendations.customer_offers(purchases, pair_ops.pair_counts(lines))
+
+
+def order_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Rules 'orders holding these products also hold that one', for sets of any size."""
+    return rules.association_rules(order_items(spark, root))
+
+
+def order_affinities(spark: SparkSession, root: str) -> DataFrame:
+    """Product pairs in more common orders than chance explains."""
+    return rules.product_affinities(order_items(spark, root))
+
+
 def weak_scaling_pair_counts(spark: SparkSession, root: str) -> DataFrame:
     """Pair counts over the items stacked twice: every count grows fourfold."""
     return pair_ops.pair_counts(item_ops.replicate_items(order_items(spark, root), WEAK_SCALING_COPIES))

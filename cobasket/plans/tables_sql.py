@@ -271,3 +271,77 @@ SELECT run_id, product1, product2, base_count, expected_count, run_count
 FROM expected FULL JOIN found USING (run_id, product1, product2)
 WHERE expected_count IS DISTINCT FROM run_count
 """
+
+PRODUCT_RECOMMENDATIONS_SQL = PAIR_COUNT_ROWS + """,
+ways AS (
+  SELECT product1 AS product_id, product2 AS companion_id, pair_count FROM counts
+  UNION ALL SELECT product2, product1, pair_count FROM counts
+)
+SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY pair_count DESC, companion_id) AS INTEGER) AS rank,
+  companion_id, pair_count
+FROM ways
+QUALIFY rank <= 10"""
+
+RECOMMENDATION_BACKTEST_SQL = """
+WITH items AS (
+  SELECT order_id, product_id, loaded_at < TIMESTAMPTZ '2024-10-01 00:00:00+00' AS early FROM order_products
+  WHERE order_id IS NOT NULL AND product_id IS NOT NULL
+),
+learned AS (
+  SELECT a.product_id, b.product_id AS companion_id
+  FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id <> b.product_id AND a.early AND b.early
+  GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY a.product_id ORDER BY count(*) DESC, b.product_id) <= 10
+),
+tested AS (
+  SELECT DISTINCT order_id, product_id FROM items
+  WHERE order_id NOT IN (SELECT order_id FROM items WHERE early)
+),
+hits AS (
+  SELECT DISTINCT b.order_id, b.product_id
+  FROM tested a JOIN learned l ON a.product_id = l.product_id
+  JOIN tested b ON a.order_id = b.order_id AND b.product_id = l.companion_id
+)
+SELECT order_id, count(*) AS n_products, count(h.product_id) AS n_hits
+FROM tested t LEFT JOIN hits h USING (order_id, product_id)
+GROUP BY order_id HAVING count(*) > 1"""
+
+CUSTOMER_RECOMMENDATIONS_SQL = """
+WITH items AS (SELECT l_orderkey AS order_id, l_partkey AS product_id FROM lineitem WHERE l_partkey IS NOT NULL),
+counts AS (
+  SELECT a.product_id, b.product_id AS companion_id, count(*) AS pair_count
+  FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id <> b.product_id
+  GROUP BY 1, 2
+),
+bought AS (
+  SELECT DISTINCT o_custkey AS customer_id, product_id
+  FROM items JOIN orders ON order_id = o_orderkey WHERE o_custkey IS NOT NULL
+),
+scores AS (
+  SELECT customer_id, companion_id AS product_id, CAST(sum(pair_count) AS BIGINT) AS score
+  FROM bought JOIN counts USING (product_id) GROUP BY 1, 2
+)
+SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS INTEGER) AS rank, product_id, score
+FROM scores ANTI JOIN bought USING (customer_id, product_id)
+QUALIFY rank <= 10"""
+
+PRODUCT_AFFINITIES_SQL = f"""
+WITH {ITEMS},
+held AS (SELECT DISTINCT order_id, product_id FROM items),
+total AS (SELECT count(DISTINCT order_id) AS n FROM held),
+holding AS (SELECT product_id, count(*) AS n FROM held GROUP BY 1),
+cells AS (
+  SELECT a.product_id AS product1, b.product_id AS product2, count(*) AS n_both,
+    any_value(x.n) AS n1, any_value(y.n) AS n2, any_value(total.n) AS n
+  FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id
+  JOIN holding x ON x.product_id = a.product_id JOIN holding y ON y.product_id = b.product_id, total
+  GROUP BY 1, 2
+),
+scores AS (
+  SELECT product1, product2, n_both, n1 * n2 / n AS expected,
+    2 * list_sum(list_transform(
+      [[n_both, n1, n2], [n1 - n_both, n1, n - n2], [n2 - n_both, n - n1, n2], [n - n1 - n2 + n_both, n - n1, n - n2]],
+      lambda c: CASE WHEN c[1] > 0 THEN c[1] * ln(c[1] * n / (c[2] * c[3])) ELSE 0 END)) AS score
+  FROM cells
+)
+SELECT product1, product2, n_both, expected, score FROM scores WHERE n_both > expected AND score >= 10.828"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _jvm(spark: SparkSession):
@@ -71,6 +71,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/cobasket-{purpose}-{uuid.uuid4()}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a scratch folder and read back, so that steps that share it compute it once."""
+    folder = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
     """Create the small file ``path`` holding ``text``; fails if it exists."""
     out = _fs(spark, path).create(_path(spark, path), False)

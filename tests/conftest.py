@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLES = ("order_products", "order_lines", "pair_reports", "report_runs", "run_report_lines")
+TABLES = ("order_products", "order_lines", "pair_reports", "report_runs", "run_report_lines", "orders", "lineitem")
 
 
 @pytest.fixture(scope="session")

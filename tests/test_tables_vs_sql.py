@@ -38,6 +38,9 @@ JOBS = [
     (tables.quarantined_lines, tables_sql.QUARANTINED_LINES_SQL),
     (tables.published_report_versions, tables_sql.PUBLISHED_REPORT_VERSIONS_SQL),
     (tables.daily_pair_counts, tables_sql.DAILY_PAIR_COUNTS_SQL),
+    (tables.product_recommendations, tables_sql.PRODUCT_RECOMMENDATIONS_SQL),
+    (tables.recommendation_backtest, tables_sql.RECOMMENDATION_BACKTEST_SQL),
+    (tables.customer_recommendations, tables_sql.CUSTOMER_RECOMMENDATIONS_SQL),
 ]
 
 

@@ -1,17 +1,22 @@
 """Removal of lines that repeat an earlier line, exactly or nearly.
 
 Lines are sets of their words, and two lines match if their sets have 0.8 of their
-union in common. An exact set-similarity join finds all matches: the words of each
-line are put in order of rarity, and two lines that match must share two neighbours
-among the first of these. Lengths and positions of shared neighbours rule out most
-other pairs, and the rest is compared in full.
+union in common. Exact repeats are cut first. An exact set-similarity join then finds
+every other line with an earlier match: the words of each line are put in order of
+rarity, and two lines that match must share two neighbours among the first of these.
+Lengths and positions of shared neighbours rule out most other pairs, and the rest is
+compared in full.
+
+One earlier match is enough to cut a line. Each line is therefore compared with the
+earliest line of its groups at first, which settles groups of similar lines in linear time,
+and only lines without a match there are compared with the others.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cobasket.llm.stored import small, stored
@@ -33,131 +38,128 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
     return (
         docs.select("doc_id", F.xxhash64("text").alias("text_key"), line)
         .where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
-        .select(F.struct("doc_id", "text_key", "line_no").alias("at"), "line", F.xxhash64("line").alias("key"))
+        .select(F.struct("doc_id", "line_no", "text_key").alias("at"), "line", F.xxhash64("line").alias("key"))
     )
 
 
-def line_set(line: Column) -> Column:
-    """Hashes of the line's distinct words."""
-    return F.transform(F.array_distinct(words_of(line)), lambda w: F.xxhash64(w))
-
-
-def rarity_table(lines: DataFrame) -> bytes:
+def rarity_table(lines: DataFrame) -> Column:
     """How frequent the words of each hash bucket are in all lines, on a logarithmic scale from 0 to 127."""
-    hashes = lines.select(F.explode(line_set(F.col("line"))).alias("h"))
-    counts = hashes.groupBy(F.pmod("h", F.lit(1 << RARITY_BITS)).cast("int").alias("bucket")).count()
-    table = bytearray(1 << RARITY_BITS)
+    words = lines.select(F.explode(words_of(F.col("line"))).alias("word"))
+    counts = words.groupBy(F.xxhash64("word").bitwiseAND((1 << RARITY_BITS) - 1).alias("bucket")).count()
+    table = [0] * (1 << RARITY_BITS)
     for bucket, n in counts.collect():  # 2 ** RARITY_BITS rows at most
         table[bucket] = min(int(SCALE * math.log2(n)), 127)
-    return bytes(table)
+    return F.split(F.lit(",".join(map(str, table))), ",").cast("array<bigint>")
+
+
+def line_set(line: Column) -> Column:
+    """Hashes of the line's distinct words."""
+    return F.array_distinct(F.transform(words_of(line), lambda w: F.xxhash64(w)))
 
 
-def postings(lines: DataFrame, rarity: bytes) -> DataFrame:
-    """``token``, ``key``, ``n``, ``place`` and ``before``: neighbours in each line's set, of which a match must share one.
+def postings(lines: DataFrame, rarity: Column) -> DataFrame:
+    """``token``, ``doc_id``, ``line_no``, ``key``, ``n`` and ``place``: neighbours in each line's set, of which a match must share one.
 
     Take sets in any fixed order of words, one of n words with x that the other lacks,
     and y the other way round. If two words in common are never neighbours in both,
     x + y words must part them, so the first that are end at place 2x + y + 2 at most.
-    For sets that match, 2x + y is at most n * 2 * (100 - PERCENT) / 100. ``before`` is
-    the word in front of the two. A set of one word has that word alone.
+    For sets that match, 2x + y is at most n * 2 * (100 - PERCENT) / 100. A set of one
+    word has that word alone.
     """
 
-    def token(h: Column) -> Column:
-        entry = F.substr(F.lit(rarity), F.pmod(h, F.lit(1 << RARITY_BITS)).cast("int") + 1, F.lit(1))
-        return F.shiftleft(F.ascii(entry.cast("string")).cast("bigint"), TOKEN_BITS).bitwiseOR(h.bitwiseAND((1 << TOKEN_BITS) - 1))
+    def by_rarity(h: Column) -> Column:
+        entry = F.get(rarity, h.bitwiseAND((1 << RARITY_BITS) - 1).cast("int"))
+        return F.shiftleft(entry, TOKEN_BITS).bitwiseOR(h.bitwiseAND((1 << TOKEN_BITS) - 1))
 
     def neighbours(words: Column) -> Column:
         n = F.size(words)
         length = F.floor(n * (2 * (100 - PERCENT)) / 100).cast("int") + 1
+        both = F.transform(F.slice(words, 1, length), lambda word, i: F.xxhash64(word, F.get(words, i + 1)))
+        return F.struct(n.alias("n"), both.alias("tokens"))
 
-        def both(word: Column, i: Column) -> Column:
-            two = F.xxhash64(word, F.get(words, i + 1))
-            return F.struct(two.alias("token"), n.alias("n"), i.alias("place"), F.get(words, i - 1).alias("before"))
-
-        return F.transform(F.slice(words, 1, length), both)
-
-    ordered = F.sort_array(F.transform(line_set(F.col("line")), token))
-    return lines.select("key", F.inline(let(ordered, neighbours)))
-
-
-def matching_lines(lines: DataFrame) -> DataFrame:
-    """Keys ``a`` and ``b`` (a < b) of all pairs of different lines that match."""
-    posted = stored(postings(lines, rarity_table(lines)), "postings")
-    shared = posted.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("token")
-    posted = stored(posted.join(small(stored(shared, "shared-neighbours")), "token").dropDuplicates(["token", "key"]), "shared-postings")
-    a = posted.select("token", *[F.col(c).alias(f"{c}_a") for c in ("key", "n", "place", "before")])
-    b = posted.select("token", *[F.col(c).alias(f"{c}_b") for c in ("key", "n", "place", "before")])
-    needed = (F.col("n_a") + F.col("n_b")) * PERCENT / (100 + PERCENT)
-    near = (
-        (F.col("key_a") < F.col("key_b"))
-        # With the same word in front, the pair is found one place earlier.
-        & ~F.coalesce(F.col("before_a") == F.col("before_b"), F.lit(False))
-        & (100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b"))
-        & (F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b")) + F.least("place_a", "place_b") >= needed)
-    )
-    pairs = stored(a.join(b, "token").where(near).select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct(), "line-pairs")
+    hashes = F.transform(words_of(F.col("line")), lambda w: by_rarity(F.xxhash64(w)))
+    found = lines.select("at.doc_id", "at.line_no", "key", let(F.sort_array(F.array_distinct(hashes)), neighbours).alias("set"))
+    return found.select("doc_id", "line_no", "key", "set.n", F.posexplode("set.tokens").alias("place", "token"))
+
+
+def can_match(a: str, b: str) -> Column:
+    """Whether two lines that share neighbours can be alike, by their lengths and the places of these."""
+    n_a, n_b, place_a, place_b = (F.col(f"{side}.{c}") for c in ("n", "place") for side in (a, b))
+    common = F.least(n_a - place_a, n_b - place_b) + F.least(place_a, place_b)
+    return (100 * F.least(n_a, n_b) >= PERCENT * F.greatest(n_a, n_b)) & ((100 + PERCENT) * common >= PERCENT * (n_a + n_b))
+
+
+def alike(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Those of the ``pairs`` of keys ``a`` and ``b`` whose sets match."""
+    pairs = stored(pairs.distinct(), "line-pairs")
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "line-keys")
-    sets = stored(
-        lines.join(small(wanted), "key").dropDuplicates(["key"]).select("key", line_set(F.col("line")).alias("words")), "line-sets"
-    )
+    sets = stored(lines.join(small(wanted), "key").select("key", line_set(F.col("line")).alias("words")), "line-sets")
     if (sets.agg(F.sum(F.size("words"))).first()[0] or 0) <= SMALL_WORDS:
         sets = F.broadcast(sets)
-    both = pairs.join(sets.select(F.col("key").alias("a"), F.col("words").alias("wa")), "a").join(
-        sets.select(F.col("key").alias("b"), F.col("words").alias("wb")), "b"
-    )
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("key").alias(side), F.col("words").alias(f"w{side}")), side)
     common = F.size(F.array_intersect("wa", "wb"))
-    return both.where(100 * common >= PERCENT * (F.size("wa") + F.size("wb") - common)).select("a", "b")
+    return pairs.where(100 * common >= PERCENT * (F.size("wa") + F.size("wb") - common)).select("a", "b")
+
+
+def near_repeats(lines: DataFrame) -> DataFrame:
+    """``key`` of each line that matches an earlier one; ``lines`` are all different."""
+    own = F.struct("doc_id", "line_no", "key", "n", "place")
+    token = Window.partitionBy("token")
+    posted = postings(lines, rarity_table(lines)).select("token", own.alias("own"))
+    posted = posted.select("token", "own", F.count("*").over(token).alias("n_lines"), F.min("own").over(token).alias("first"))
+    shared = stored(posted.where("n_lines > 1").drop("n_lines"), "shared-neighbours")
+
+    later = shared.where("own.key != first.key").where(can_match("own", "first"))
+    found = stored(alike(later.select(F.col("own.key").alias("a"), F.col("first.key").alias("b")), lines).select(F.col("a").alias("key")).distinct(), "first-matches")
+
+    rest = shared.where("own.key != first.key").join(small(found), F.col("own.key") == F.col("key"), "left_anti").select("token", "own")
+    others = shared.where("own.key != first.key").select("token", F.col("own").alias("other"))
+    pairs = rest.join(others, "token").where("other < own").where(can_match("own", "other"))
+    more = alike(pairs.select(F.col("own.key").alias("a"), F.col("other.key").alias("b")), lines).select(F.col("a").alias("key"))
+    return found.unionByName(more.distinct())
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """For each document with such lines: ``removed``, the numbers of lines that match an earlier one.
+    """``removed`` for each document with such lines: the numbers of those that match an earlier one.
 
-    Also ``n_links``, with how many different lines of the table its lines match.
     Earlier means a smaller ``doc_id``, or a line further up in the same document.
     """
     lines = numbered_lines(docs)
-    matches = stored(matching_lines(lines), "line-matches")
-    texts = stored(lines.groupBy("key").agg(F.min("at").alias("first"), F.count("*").alias("n")), "line-texts")
-    linked = matches.unionByName(matches.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    earlier = (
-        linked.join(texts.select(F.col("key").alias("b"), F.col("first").alias("other")), "b")
-        .groupBy("a")
-        .agg(F.min("other").alias("other"), F.count("*").alias("links"))
-    )
-    verdicts = (
-        texts.join(earlier, texts["key"] == earlier["a"], "left")
-        .where("n > 1 OR links IS NOT NULL")
-        .select("key", F.least("first", F.coalesce("other", "first")).alias("first"), F.coalesce("links", F.lit(0)).alias("links"))
-    )
-    found = lines.select("at", "key").join(small(stored(verdicts, "line-verdicts")), "key")
-    is_later = F.col("at") > F.col("first")
-    return found.groupBy("at.doc_id", "at.text_key").agg(
-        F.collect_set(F.when(is_later, F.col("at.line_no"))).alias("removed"), F.sum("links").alias("n_links")
-    )
+    exact = stored(lines.groupBy("key").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1").select("key", "first"), "exact-repeats")
+    firsts = lines.join(small(exact), "key", "left").where("first IS NULL OR at = first").drop("first")
+    near = stored(near_repeats(firsts).select("key", F.lit(None).cast(exact.schema["first"].dataType).alias("first")), "near-repeats")
+    verdicts = stored(exact.unionByName(near).groupBy("key").agg(F.min("first").alias("first"), (F.count("first") < F.count("*")).alias("near")), "line-verdicts")
+    found = lines.select("at", "key").join(small(verdicts), "key").where("near OR at != first")
+    return found.groupBy("at.doc_id", "at.text_key").agg(F.collect_set("at.line_no").alias("removed"))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated lines cut from ``text``, and ``n_lines``, ``n_removed``, ``n_links``.
+    """``docs`` with repeated lines cut from ``text``; all other columns stay as they are.
 
     Lines without a word stay, and so do all documents: one whose lines all repeat has
     an empty text. A null text stays null and has no lines. Rows
     with the same ``doc_id`` and text count as one document. A null ``doc_id`` comes
     before all others.
     """
-    docs = docs.drop("n_lines", "n_removed", "n_links")
-    found = stored(repeated_lines(docs), "repeated-lines").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text_key"), "removed", "n_links")
-    joined = docs.join(small(found), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_text_key")), "left")
-    lines = F.split("text", "\n")
-    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("removed", i)), "\n")
-    n_removed = F.coalesce(F.size("removed"), F.lit(0))
-    return joined.select(
-        *[F.when(n_removed > 0, kept).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns],
-        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-        n_removed.alias("n_removed"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-    )
+    found = stored(repeated_lines(docs), "repeated-lines")
+    key = F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_key"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("row_key"))
+    joined = rows.join(small(found), F.col("row_key.doc_id").eqNullSafe(found["doc_id"]) & (F.col("row_key.text_key") == found["text_key"]), "left")
+    kept = F.array_join(F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("removed", i)), "\n")
+    text = F.when(F.col("removed").isNotNull(), kept).otherwise(F.col("row.text"))
+    return joined.select(*[text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All ``documents`` in ``folder`` without lines that repeat an earlier one."""
-    return without_repeated_lines(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    """All ``documents`` in ``folder`` without lines that repeat an earlier one, and how many lines were cut.
+
+    Lines without a word are not counted.
+    """
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", F.col("text").alias("full_text"))
+
+    def n_lines(text: str) -> Column:
+        return F.coalesce(F.size(F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))), F.lit(0))
+
+    cut = without_repeated_lines(docs)
+    return cut.select("doc_id", "text", n_lines("full_text").alias("n_lines"), (n_lines("full_text") - n_lines("text")).alias("n_removed"))

@@ -115,7 +115,6 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
     texts = [f"{first}\nShort line\n{other}", f"Short line\n{near}\n{prose(6, 30)}", first, None, "", f"{first}\n{first}"]
     rows = line_dedup.without_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
     assert [r.text for r in rows] == [texts[0], prose(6, 30), "", None, "", ""]
-    assert [r.n_removed for r in rows] == [0, 2, 1, 0, 0, 2]
 
 
 def test_short_lines_go_and_lines_without_a_word_stay(spark):
@@ -124,21 +123,30 @@ def test_short_lines_go_and_lines_without_a_word_stay(spark):
     assert [r.text for r in rows] == [texts[0], "\n \nown", "menu"]
 
 
-def test_lines_match_by_their_words_as_in_brute_force(spark):
+def test_lines_go_if_an_earlier_one_matches_as_in_brute_force(spark):
     rnd = random.Random(4)
-    one_changed = [" ".join(VOCABULARY[:20]), " ".join([*VOCABULARY[:9], "changed", *VOCABULARY[10:20]])]
-    lines = set(one_changed)
+    lines = [" ".join(VOCABULARY[:20]), " ".join([*VOCABULARY[:9], "changed", *VOCABULARY[10:20]])]
     for n in [1, 2, 3, 4, 5, 6, 9, 14, 20, 33, 48] * 3:
         words = rnd.sample(VOCABULARY, n)
         for _ in range(6):
             changed = [rnd.choice(VOCABULARY) if rnd.random() < 0.08 else w for w in words if rnd.random() > 0.04]
-            lines.add(" ".join(changed or words))
-    sets = {line: frozenset(line.split()) for line in lines}
-    want = {frozenset((a, b)) for a in lines for b in lines if a != b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
-    numbered = line_dedup.numbered_lines(documents(spark, ["\n".join(sorted(lines))]))
-    keys = {r.key: r.line for r in numbered.collect()}
-    got = [frozenset((keys[r.a], keys[r.b])) for r in line_dedup.matching_lines(numbered).collect()]
-    assert len(got) == len(set(got)) and set(got) == want and frozenset(one_changed) in want
+            lines.append(" ".join(changed or words))
+    rnd.shuffle(lines)
+    texts = ["\n".join(lines[i : i + 7]) for i in range(0, len(lines), 7)]
+    earlier, want = [], []
+    for text in texts:
+        kept = []
+        for line in text.split("\n"):
+            words = {*line.split()}
+            if not any(100 * len(words & e) >= 80 * len(words | e) for e in earlier):
+                kept.append(line)
+            earlier.append(words)
+        want.append("\n".join(kept))
+    clashing = documents(spark, texts).select("*", *[F.col("doc_id").alias(c) for c in ("removed", "text_key", "row", "key", "n_lines")])
+    cut = line_dedup.without_repeated_lines(clashing)
+    assert cut.columns == clashing.columns
+    rows = cut.orderBy("doc_id").collect()
+    assert [r.text for r in rows] == want and all(r.removed == r.row == r.n_lines == r.doc_id for r in rows)
 
 
 def test_fingerprints(spark, odd_texts):

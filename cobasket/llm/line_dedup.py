@@ -42,9 +42,15 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def line_words(line: Column) -> Column:
+    """Words of the line; splitting at the space alone is much faster, and other white space is rare."""
+    by_space = F.array_remove(F.split(line, " "), "")
+    return F.when(line.rlike(r"[\x09-\x0D]"), words_of(line)).otherwise(by_space)
+
+
 def rarity_table(lines: DataFrame) -> Column:
     """How frequent the words of each hash bucket are in all lines, on a logarithmic scale from 0 to 127."""
-    words = lines.select(F.explode(words_of(F.col("line"))).alias("word"))
+    words = lines.select(F.explode(line_words(F.col("line"))).alias("word"))
     counts = words.groupBy(F.xxhash64("word").bitwiseAND((1 << RARITY_BITS) - 1).alias("bucket")).count()
     table = [0] * (1 << RARITY_BITS)
     for bucket, n in counts.collect():  # 2 ** RARITY_BITS rows at most
@@ -54,7 +60,7 @@ def rarity_table(lines: DataFrame) -> Column:
 
 def line_set(line: Column) -> Column:
     """Hashes of the line's distinct words."""
-    return F.array_distinct(F.transform(words_of(line), lambda w: F.xxhash64(w)))
+    return F.array_distinct(F.transform(line_words(line), lambda w: F.xxhash64(w)))
 
 
 def postings(lines: DataFrame, rarity: Column) -> DataFrame:
@@ -77,7 +83,7 @@ def postings(lines: DataFrame, rarity: Column) -> DataFrame:
         both = F.transform(F.slice(words, 1, length), lambda word, i: F.xxhash64(word, F.get(words, i + 1)))
         return F.struct(n.alias("n"), both.alias("tokens"))
 
-    hashes = F.transform(words_of(F.col("line")), lambda w: by_rarity(F.xxhash64(w)))
+    hashes = F.transform(line_words(F.col("line")), lambda w: by_rarity(F.xxhash64(w)))
     found = lines.select("at.doc_id", "at.line_no", "key", let(F.sort_array(F.array_distinct(hashes)), neighbours).alias("set"))
     return found.select("doc_id", "line_no", "key", "set.n", F.posexplode("set.tokens").alias("place", "token"))
 
@@ -104,18 +110,20 @@ def alike(pairs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def near_repeats(lines: DataFrame) -> DataFrame:
     """``key`` of each line that matches an earlier one; ``lines`` are all different."""
-    own = F.struct("doc_id", "line_no", "key", "n", "place")
     token = Window.partitionBy("token")
-    posted = postings(lines, rarity_table(lines)).select("token", own.alias("own"))
-    posted = posted.select("token", "own", F.count("*").over(token).alias("n_lines"), F.min("own").over(token).alias("first"))
-    shared = stored(posted.where("n_lines > 1").drop("n_lines"), "shared-neighbours")
-
-    later = shared.where("own.key != first.key").where(can_match("own", "first"))
-    found = stored(alike(later.select(F.col("own.key").alias("a"), F.col("first.key").alias("b")), lines).select(F.col("a").alias("key")).distinct(), "first-matches")
-
-    rest = shared.where("own.key != first.key").join(small(found), F.col("own.key") == F.col("key"), "left_anti").select("token", "own")
-    others = shared.where("own.key != first.key").select("token", F.col("own").alias("other"))
-    pairs = rest.join(others, "token").where("other < own").where(can_match("own", "other"))
+    own = F.struct("doc_id", "line_no", "key", "n", "place")
+    posted = postings(lines, rarity_table(lines))
+    grouped = posted.select("token", own.alias("own"), F.min(own).over(token).alias("first"), F.count("*").over(token).alias("n_lines"))
+    # The first of each group needs no row of its own, and two lines alone only if they can match.
+    useful = (F.col("own.key") != F.col("first.key")) & ((F.col("n_lines") > 2) | can_match("own", "first"))
+    shared = stored(grouped.where(useful), "shared-neighbours")
+
+    later = shared.where(can_match("own", "first")).select(F.col("own.key").alias("a"), F.col("first.key").alias("b"))
+    found = stored(alike(later, lines).select(F.col("a").alias("key")).distinct(), "first-matches")
+
+    others = shared.where("n_lines > 2").select("token", "own")
+    rest = others.join(small(found), F.col("own.key") == F.col("key"), "left_anti")
+    pairs = rest.join(others.withColumnRenamed("own", "other"), "token").where("other < own").where(can_match("own", "other"))
     more = alike(pairs.select(F.col("own.key").alias("a"), F.col("other.key").alias("b")), lines).select(F.col("a").alias("key"))
     return found.unionByName(more.distinct())
 

@@ -95,25 +95,56 @@ def can_match(a: str, b: str) -> Column:
     return (100 * F.least(n_a, n_b) >= PERCENT * F.greatest(n_a, n_b)) & ((100 + PERCENT) * common >= PERCENT * (n_a + n_b))
 
 
+def marks(words: Column, half: int) -> Column:
+    """64 bits, each set if the set has a word whose hash points to it; ``half`` 0 and 1 split the words between them."""
+
+    def mark(found: Column, h: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))
+        return F.when(F.shiftright(h, 6).bitwiseAND(1) == half, found.bitwiseOR(bit)).otherwise(found)
+
+    return F.aggregate(words, F.lit(0).cast("long"), mark)
+
+
+def keys_of(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+
+
+def with_both(pairs: DataFrame, lines: DataFrame, *columns: str) -> DataFrame:
+    """``pairs`` with ``columns`` of either line, named for its side."""
+    for side in ("a", "b"):
+        pairs = pairs.join(lines.select(F.col("key").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
+    return pairs
+
+
 def alike(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Those of the ``pairs`` of keys ``a`` and ``b`` whose sets match."""
+    """Those of the ``pairs`` of keys ``a`` and ``b`` whose sets match.
+
+    Words that only one of two sets has leave marks that differ, so most pairs are ruled
+    out by a few bytes and only the others meet with their full sets.
+    """
     pairs = stored(pairs.distinct(), "line-pairs")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "line-keys")
-    sets = stored(lines.join(small(wanted), "key").select("key", line_set(F.col("line")).alias("words")), "line-sets")
-    if (sets.agg(F.sum(F.size("words"))).first()[0] or 0) <= SMALL_WORDS:
-        sets = F.broadcast(sets)
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("key").alias(side), F.col("words").alias(f"w{side}")), side)
-    common = F.size(F.array_intersect("wa", "wb"))
-    return pairs.where(100 * common >= PERCENT * (F.size("wa") + F.size("wb") - common)).select("a", "b")
+    words = F.col("words")
+    sets = lines.join(small(stored(keys_of(pairs), "line-keys")), "key").select("key", line_set(F.col("line")).alias("words"))
+    sets = stored(sets.select("*", F.size(words).alias("n"), marks(words, 0).alias("low"), marks(words, 1).alias("high")), "line-sets")
+    marked = with_both(pairs, small(sets.select("key", "n", "low", "high")), "n", "low", "high")
+    different = sum(F.bit_count(F.col(f"{half}_a").bitwiseXOR(F.col(f"{half}_b"))) for half in ("low", "high"))
+    near = stored(marked.where((100 + PERCENT) * different <= (100 - PERCENT) * (F.col("n_a") + F.col("n_b"))).select("a", "b", "n_a", "n_b"), "near-pairs")
+    full = stored(sets.join(small(stored(keys_of(near), "near-keys")), "key").select("key", "words", "n"), "near-sets")
+    if (full.agg(F.sum("n")).first()[0] or 0) <= SMALL_WORDS:
+        full = F.broadcast(full)
+    common = F.size(F.array_intersect("words_a", "words_b"))
+    return with_both(near, full, "words").where(100 * common >= PERCENT * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
 
 
 def near_repeats(lines: DataFrame) -> DataFrame:
     """``key`` of each line that matches an earlier one; ``lines`` are all different."""
-    token = Window.partitionBy("token")
-    own = F.struct("doc_id", "line_no", "key", "n", "place")
+    order = ["doc_id", "line_no", "key"]
+    group = Window.partitionBy("token").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    columns = [*order, "n", "place"]
     posted = postings(lines, rarity_table(lines))
-    grouped = posted.select("token", own.alias("own"), F.min(own).over(token).alias("first"), F.count("*").over(token).alias("n_lines"))
+    posted = posted.select("*", F.count("token").over(group).alias("n_lines"), *[F.first(c).over(group).alias(f"first_{c}") for c in columns])
+    own, first = F.struct(*columns), F.struct(*[F.col(f"first_{c}").alias(c) for c in columns])
+    grouped = posted.where("n_lines > 1").select("token", "n_lines", own.alias("own"), first.alias("first"))
     # The first of each group needs no row of its own, and two lines alone only if they can match.
     useful = (F.col("own.key") != F.col("first.key")) & ((F.col("n_lines") > 2) | can_match("own", "first"))
     shared = stored(grouped.where(useful), "shared-neighbours")

@@ -37,22 +37,13 @@ def parse_items_strict(lines: DataFrame, location: F.Column | None = None) -> Da
     )
 
 
-def split_valid_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(items, quarantine) of a lines frame.
-
-    items keeps the other columns with typed order_id and product_id of every
-    valid line; quarantine keeps the malformed lines with their text as stored.
-    Both derive from one tagging projection, so a shared scan feeds both.
-    """
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``order_id``, ``product_id`` and ``valid``; both ids are null unless the line is valid."""
     order_id, product_id = order_line_fields(F.col("value"))
-    tagged = lines.select("*", order_id.alias("_order_id"), product_id.alias("_product_id"))
-    valid = F.col("_order_id").isNotNull() & F.col("_product_id").isNotNull()
-    keep = [c for c in lines.columns if c != "value"]
-    items = tagged.where(valid).select(
-        *keep, F.col("_order_id").alias("order_id"), F.col("_product_id").alias("product_id")
-    )
-    quarantine = tagged.where(~valid).select(*lines.columns)
-    return items, quarantine
+    tagged = lines.withColumns({"order_id": order_id, "product_id": product_id})
+    valid = F.col("order_id").isNotNull() & F.col("product_id").isNotNull()
+    typed = {c: F.when(valid, F.col(c)).cast("bigint") for c in ("order_id", "product_id")}
+    return tagged.withColumns(typed | {"valid": valid})
 
 
 def find_lines(lines: DataFrame, pattern: str) -> DataFrame:

@@ -19,11 +19,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobasket.operators.lines import parse_items_strict, split_valid_lines
+from cobasket.operators.lines import parse_items_strict, parse_lines
 from cobasket.operators.pairs import DEFAULT_BUCKET_ROWS, pair_counts
 from cobasket.sources import fs
 from cobasket.sources.reports import format_report, write_report
-from cobasket.sources.text import files_with_bom, number_lines, read_lines, tagged_scan
+from cobasket.sources.text import files_with_bom, number_lines, sized_lines, tagged_scan
 
 USAGE = "usage: job <input folder> <output folder>"
 
@@ -34,17 +34,22 @@ def _refuse_existing(spark: SparkSession, path: str) -> None:
 
 
 def _publish_folder(spark: SparkSession, write, output_dir: str) -> None:
-    """Run ``write(staging)`` and rename the staged folder to ``output_dir``."""
+    """Run ``write(staging)`` and rename the folder it returns, made inside ``staging``, to ``output_dir``."""
     staging = f"{output_dir.rstrip('/')}._staging-{uuid.uuid4()}"
     try:
-        write(staging)
+        report = write(staging)
         _refuse_existing(spark, output_dir)
-        if not fs.rename(spark, staging, output_dir):
-            raise RuntimeError(f"could not move {staging} to {output_dir}")
-    except BaseException:
+        if not fs.rename(spark, report, output_dir):
+            raise RuntimeError(f"could not move {report} to {output_dir}")
+    finally:
         if fs.exists(spark, staging):
             fs.delete_own(spark, staging)
-        raise
+
+
+def _write_counts(items: DataFrame, staging: str, bucket_rows: int) -> str:
+    report = f"{staging}/report"
+    write_report(format_report(pair_counts(items, bucket_rows)), report, single_file=True)
+    return report
 
 
 def run_pair_report(
@@ -56,47 +61,60 @@ def run_pair_report(
     decimal ids; a malformed line (or a file starting with a byte-order mark)
     fails the run with an error naming it, and no output folder is left.  The
     report is one headerless part file plus ``_SUCCESS``.
+
+    The text is read once: typed items are staged beside the report, with the size
+    of each line, from which byte-order marks are found.
     """
     _refuse_existing(spark, output_dir)
-    lines = read_lines(spark, input_dir)
-    bom_file = files_with_bom(spark, input_dir).limit(1).collect()
-    if bom_file:
-        raise ValueError(f"malformed order-item line at {bom_file[0].file_path}:1: starts with a byte-order mark")
-    items = parse_items_strict(lines, location=F.col("file_path"))
-    counts = pair_counts(items, bucket_rows)
-    _publish_folder(spark, lambda path: write_report(format_report(counts), path, single_file=True), output_dir)
+
+    def write(staging: str) -> str:
+        items = parse_items_strict(sized_lines(spark, input_dir), location=F.col("file_path"))
+        items.write.parquet(f"{staging}/items")
+        staged = spark.read.schema(items.schema).parquet(f"{staging}/items")
+        marked = files_with_bom(staged).first()
+        if marked:
+            raise ValueError(f"malformed order-item line at {marked.file_path}:1: starts with a byte-order mark")
+        return _write_counts(staged, staging, bucket_rows)
+
+    _publish_folder(spark, write, output_dir)
 
 
 @dataclass
 class ValidatedLines:
-    """Where a validation put the valid items and the quarantined lines."""
+    """What a validation wrote: all lines, typed or malformed, and how many there are of each."""
 
-    items: str
-    quarantine: str
-    summary: str
+    lines: DataFrame
     n_valid: int
     n_malformed: int
 
+    @property
+    def items(self) -> DataFrame:
+        """(src_file, line_no, order_id, product_id) of the valid lines."""
+        return self.lines.where("valid").select("src_file", "line_no", "order_id", "product_id")
+
+    @property
+    def quarantine(self) -> DataFrame:
+        """(src_file, line_no, value) of the malformed lines, text as stored."""
+        return self.lines.where("NOT valid").select("src_file", "line_no", "value")
+
 
 def validate_lines(spark: SparkSession, lines: DataFrame, work_dir: str) -> ValidatedLines:
-    """Split numbered lines into typed items and a quarantine, both written out.
+    """Parse numbered lines (src_file, line_no, value) and write them out by validity.
 
-    ``lines`` is (src_file, line_no, value).  Valid lines are written as typed
-    items (src_file, line_no, order_id, product_id) to ``work_dir/items``;
-    malformed lines, text as stored, to ``work_dir/quarantine``; the two line
-    counts to ``work_dir/summary``.  Later steps read the written tables, so the
-    text is parsed once and a lost executor recomputes from stored data.
+    One pass writes ``work_dir/lines/valid=true`` with typed ids and without text, and
+    ``work_dir/lines/valid=false`` with the text of malformed lines. The counts go to
+    ``work_dir/summary``. Later steps read what was written, so a lost executor
+    recomputes from stored data.
     """
-    items, quarantine = split_valid_lines(lines)
-    items_dir, quarantine_dir, summary_dir = (f"{work_dir}/{name}" for name in ("items", "quarantine", "summary"))
-    items.write.mode("errorifexists").parquet(items_dir)
-    quarantine.write.mode("errorifexists").parquet(quarantine_dir)
-    n_valid = spark.read.parquet(items_dir).count()
-    n_malformed = spark.read.parquet(quarantine_dir).count()
-    spark.createDataFrame([(n_valid, n_malformed)], "n_valid long, n_malformed long").write.mode(
-        "errorifexists"
-    ).json(summary_dir)
-    return ValidatedLines(items_dir, quarantine_dir, summary_dir, n_valid, n_malformed)
+    parsed = parse_lines(lines)
+    stored_columns = parsed.withColumn("value", F.when(~F.col("valid"), F.col("value")))
+    stored_columns.write.partitionBy("valid").parquet(f"{work_dir}/lines")
+    written = spark.read.schema(stored_columns.schema).parquet(f"{work_dir}/lines")
+    counts = {r["valid"]: r["count"] for r in written.groupBy("valid").count().collect()}
+    n_valid, n_malformed = counts.get(True, 0), counts.get(False, 0)
+    summary = spark.createDataFrame([(n_valid, n_malformed)], "n_valid long, n_malformed long")
+    summary.write.mode("errorifexists").json(f"{work_dir}/summary")
+    return ValidatedLines(written, n_valid, n_malformed)
 
 
 def run_validated_report(
@@ -118,8 +136,7 @@ def run_validated_report(
     paths = [f"{root.rstrip('/')}/{folder.strip('/')}" for folder in folders]
     tagged = tagged_scan(spark, paths)
     validated = validate_lines(spark, number_lines(spark, root, tagged), work_dir)
-    counts = pair_counts(spark.read.parquet(validated.items), bucket_rows)
-    _publish_folder(spark, lambda path: write_report(format_report(counts), path, single_file=True), output_dir)
+    _publish_folder(spark, lambda staging: _write_counts(validated.items, staging, bucket_rows), output_dir)
     return validated
 
 

@@ -213,15 +213,15 @@ DELIVERED_FOLDERS = ("input/", "landing/")
 def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
     """Malformed lines of the delivered folders, with their location and text.
 
-    Valid lines are written as typed items and malformed ones to a separate
-    quarantine folder under the checkpoint root; the quarantine is read back.
+    Valid lines are written as typed items and malformed ones with their text,
+    under the checkpoint root; the malformed ones are read back.
     """
     from cobasket.plans.job import validate_lines
 
     lines = stored_lines(spark, root)
     delivered = lines.where(F.col("src_file").startswith(DELIVERED_FOLDERS[0]) | F.col("src_file").startswith(DELIVERED_FOLDERS[1]))
     validated = validate_lines(spark, delivered, fs.scratch_folder(spark, "validation"))
-    return spark.read.parquet(validated.quarantine).select("src_file", "line_no", "value")
+    return validated.quarantine
 
 
 def published_report_versions(spark: SparkSession, root: str) -> DataFrame:

@@ -36,6 +36,10 @@ BOM = "\ufeff"
 # File names that Hadoop's line reader decompresses.
 COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
 
+# Offsets of up to this many file splits, a few hundred MB, are sent to all tasks. Splits
+# of the usual 128 MB reach this number at 250 TB of text.
+BROADCAST_SPLITS = 2_000_000
+
 _URI_PREFIX = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
@@ -71,12 +75,23 @@ def _has_bom(n_bytes: F.Column) -> F.Column:
     return (F.col("file_size") - n_bytes >= 2) & ~F.col("file_path").rlike(COMPRESSED)
 
 
-def files_with_bom(spark: SparkSession, root: str | list[str]) -> DataFrame:
-    """``file_path`` of the uncompressed files that start with a byte-order mark."""
-    lines = _raw_lines(spark, root).select(
-        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size"), "value"
+def sized_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Lines without numbering: (file_path, file_size, n_bytes, value), where n_bytes counts one line end.
+
+    One scan and no join. A byte-order mark at the start of a file is not part of its
+    first line here; ``files_with_bom`` finds such files from the sizes.
+    """
+    return _raw_lines(spark, path).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_size").alias("file_size"),
+        (F.octet_length("value") + 1).alias("n_bytes"),
+        "value",
     )
-    sizes = lines.groupBy("file_path", "file_size").agg(F.sum(F.octet_length("value") + 1).alias("n_bytes"))
+
+
+def files_with_bom(lines: DataFrame) -> DataFrame:
+    """``file_path`` of the uncompressed files that start with a byte-order mark, by the sizes of all their lines."""
+    sizes = lines.groupBy("file_path", "file_size").agg(F.sum("n_bytes").alias("n_bytes"))
     return sizes.where(_has_bom(F.col("n_bytes"))).select("file_path")
 
 
@@ -107,7 +122,10 @@ def number_lines(spark: SparkSession, root: str, tagged: DataFrame, rows: DataFr
         rows = tagged
     root_path = fs.qualified(spark, root)
     prefix_len = F.length(_path_part(F.lit(root_path.rstrip("/") + "/")))
-    joined = rows.join(split_offsets(tagged), ["file_path", "block_start"])
+    offsets = fs.stored(split_offsets(tagged), "split-offsets")
+    if offsets.count() <= BROADCAST_SPLITS:  # else text is shuffled to meet its split
+        offsets = F.broadcast(offsets)
+    joined = rows.join(offsets, ["file_path", "block_start"])
     line_no = F.col("lines_before") + (F.col("row_id") - F.col("first_id")) + 1
     value = F.when(F.col("has_bom") & (line_no == 1), F.concat(F.lit(BOM), F.col("value"))).otherwise(F.col("value"))
     return joined.select(
@@ -121,13 +139,3 @@ def scan_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every file under ``root``, with its file and 1-based position."""
     tagged = tagged_scan(spark, root)
     return number_lines(spark, root, tagged)
-
-
-def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Lines with their file URI, without numbering: (file_path, value).
-
-    One scan and no join; for jobs that only need a line's file to name it.
-    A byte-order mark at the start of a file is not part of the first line here,
-    so use ``scan_lines`` where it matters.
-    """
-    return _raw_lines(spark, path).select(F.col("_metadata.file_path").alias("file_path"), "value")

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from cobasket.operators.lines import parse_items_strict, split_valid_lines
+from cobasket.operators.lines import parse_items_strict, parse_lines
 from cobasket.operators.pairs import pair_counts
 from cobasket.plans import job
 from cobasket.sources.reports import format_report, publish_report, read_report, read_report_lines, write_report
@@ -87,9 +87,10 @@ def test_scan_numbers_lines_across_splits(spark, work_dir, small_splits):
 def test_grammar_accepts_only_two_int32_fields(spark):
     lines = list(VALID_LINES) + MALFORMED_LINES
     frame = spark.createDataFrame([(i + 1, v) for i, v in enumerate(lines)], "line_no bigint, value string")
-    items, quarantine = split_valid_lines(frame)
-    assert {lines[n - 1]: (o, p) for n, o, p in rows_of(items)} == VALID_LINES
-    assert sorted(v for _, v in rows_of(quarantine)) == sorted(MALFORMED_LINES)
+    rows = parse_lines(frame).collect()
+    assert {r.value: (r.order_id, r.product_id) for r in rows if r.valid} == VALID_LINES
+    assert sorted(r.value for r in rows if not r.valid) == sorted(MALFORMED_LINES)
+    assert all(r.order_id is None and r.product_id is None for r in rows if not r.valid)
 
 
 @pytest.mark.parametrize("bad", MALFORMED_LINES)
@@ -137,7 +138,7 @@ def test_validated_job_sets_malformed_lines_aside(spark, work_dir):
     out = f"{work_dir}/out"
     validated = job.run_validated_report(spark, root, ["landing"], out, f"{work_dir}/work")
     assert (validated.n_valid, validated.n_malformed) == (4, 3)
-    quarantine = rows_of(spark.read.parquet(validated.quarantine))
+    quarantine = rows_of(validated.quarantine)
     assert quarantine == sorted(
         [("landing/x.csv", 1, "order_id,product_id"), ("landing/x.csv", 4, "1,9.0"), ("landing/y.csv", 2, "")],
         key=repr,

@@ -146,3 +146,17 @@ def test_profile_counts_what_a_run_will_form(spark, odd_items):
     assert profile.n_rows == len(ODD_ROWS)
     assert profile.n_orders == len({o for o, _ in clean})
     assert profile.total_pairs == sum(brute_counts(ODD_ROWS).values())
+
+
+def test_distribute_uses_twice_the_cores_by_default(spark, odd_items):
+    # Unset, four executors of four cores are assumed.
+    want = 2 * max(4 * 4, spark.sparkContext.defaultParallelism)
+    spread = item_ops.distribute(odd_items)
+    assert spread.rdd.getNumPartitions() == want
+    assert same_rows(spread, odd_items)
+    with pytest.raises(ValueError):
+        item_ops.distribute(odd_items, 0)
+
+
+def same_rows(a, b) -> bool:
+    return rows_of(a) == rows_of(b)

@@ -87,7 +87,8 @@ def report_versions_diff(report_lines: DataFrame) -> DataFrame:
     archives = counts.where(is_archive).groupBy(
         F.col("report_dir").alias("archive_dir"), job.alias("job"), "product1", "product2"
     ).agg(F.max("pair_count").alias("archive_count"))
-    currents = counts.where(~is_archive).groupBy(
+    # An archived report can itself be the current one of its own archives.
+    currents = counts.groupBy(
         F.col("report_dir").alias("job"), "product1", "product2"
     ).agg(F.max("pair_count").alias("current_count"))
     archive_dirs = (

@@ -188,13 +188,15 @@ def stored_report_changes(spark: SparkSession, root: str) -> DataFrame:
 def run_differences(spark: SparkSession, root: str) -> DataFrame:
     """Pairs in which a run's report departs from what its base run leads to expect.
 
-    The log states for each compared run whether it is confirmed.
+    Whether each compared run is confirmed is stored beside them as a table, and logged.
     """
     runs = table(spark, root, "report_runs")
     folder = fs.scratch_folder(spark, "run-differences")
-    report_checks.report_compare_runs(runs, table(spark, root, "run_report_lines").select("run_id", "value")).write.parquet(folder)
-    differences = spark.read.parquet(folder)
-    for run in report_checks.confirmed_runs(runs, differences).orderBy("run_id").collect():
+    report_checks.report_compare_runs(runs, table(spark, root, "run_report_lines").select("run_id", "value")).write.parquet(f"{folder}/differences")
+    differences = spark.read.parquet(f"{folder}/differences")
+    report_checks.confirmed_runs(runs, differences).write.parquet(f"{folder}/confirmed")
+    log.warning("which runs are confirmed is stored in %s/confirmed", folder)
+    for run in spark.read.parquet(f"{folder}/confirmed").orderBy("run_id").collect():
         log.info("run %s against run %s: %s", run.run_id, run.base_run_id, "confirmed" if run.confirmed else "differs")
     return differences
 

@@ -155,7 +155,7 @@ archive_dirs AS (
 a AS (SELECT report_dir AS archive_dir, product1, product2, max(pair_count) AS archive_count
       FROM tagged WHERE is_archive GROUP BY ALL),
 c AS (SELECT d.archive_dir, t.product1, t.product2, max(t.pair_count) AS current_count
-      FROM tagged t JOIN archive_dirs d ON t.report_dir = d.job WHERE NOT t.is_archive GROUP BY ALL)
+      FROM tagged t JOIN archive_dirs d ON t.report_dir = d.job GROUP BY ALL)
 SELECT coalesce(a.archive_dir, c.archive_dir) AS archive_dir,
   coalesce(a.product1, c.product1) AS product1, coalesce(a.product2, c.product2) AS product2,
   CAST(a.archive_count AS BIGINT) AS archive_count, CAST(c.current_count AS BIGINT) AS current_count

@@ -79,12 +79,19 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create the small file ``path`` holding ``text``; fails if it exists."""
-    out = _fs(spark, path).create(_path(spark, path), False)
+    """Create the small file ``path`` holding ``text``; fails if it exists.
+
+    The text is written under another name first, so a run that breaks off leaves no partial ``path``.
+    """
+    unfinished = f"{path}.{uuid.uuid4()}.unfinished"
+    out = _fs(spark, path).create(_path(spark, unfinished), False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if exists(spark, path) or not rename(spark, unfinished, path):
+        delete_own(spark, unfinished)
+        raise FileExistsError(f"file already exists: {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -8,7 +8,7 @@ import sys
 
 import pytest
 
-from cobasket.operators.report_checks import confirmed_runs, report_compare_runs
+from cobasket.operators.report_checks import confirmed_runs, report_compare_runs, report_versions_diff
 from cobasket.sources import fs, reports
 from cobasket.sources.text import number_lines, scan_lines, tagged_scan
 
@@ -84,3 +84,24 @@ def test_compared_runs(spark):
     found = report_compare_runs(runs, spark.createDataFrame(lines, "run_id long, value string"))
     assert {tuple(r) for r in found.collect()} == {(2, 1, 3, 1, 4, 5), (2, 4, 5, None, None, 1), (2, 2, 3, 5, 20, None)}
     assert {tuple(r) for r in confirmed_runs(runs, found).collect()} == {(2, 1, False), (3, 1, True)}
+
+
+def test_a_small_file_appears_whole_or_not_at_all(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "entry.json")
+    with monkeypatch.context() as broken:
+        broken.setattr(fs, "rename", lambda *_: False)
+        with pytest.raises(FileExistsError):
+            fs.write_new_text(spark, path, "text")
+    assert not os.path.exists(path)
+    fs.write_new_text(spark, path, "text")
+    with pytest.raises(FileExistsError):
+        fs.write_new_text(spark, path, "other")
+    assert fs.read_text(spark, path) == "text" and [n for n in os.listdir(tmp_path) if n[0] != "."] == ["entry.json"]
+
+
+def test_an_archived_report_is_current_for_its_own_archives(spark):
+    suffix = "-00000000-0000-0000-0000-00000000000"
+    dirs = {"out": "1,2,3", f"out{suffix}1": "1,2,2", f"out{suffix}1{suffix}2": "1,2,1"}
+    lines = spark.createDataFrame([(d, "part-00000", 1, v) for d, v in dirs.items()], "report_dir string, part_file string, line_no long, value string")
+    got = {r.archive_dir: (r.archive_count, r.current_count) for r in report_versions_diff(lines).collect()}
+    assert got == {f"out{suffix}1": (2, 3), f"out{suffix}1{suffix}2": (1, 2)}

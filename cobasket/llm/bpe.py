@@ -34,8 +34,14 @@ REUSE_BYTES = 32 << 20
 #: A new number for each byte value, for the rolling hash.
 BYTE_HASH = np.random.default_rng(1).integers(0, 1 << 32, 256, dtype=np.uint32)
 
-FIRST_AGREEMENT = re.compile(rb"[A-Za-z0-9.,] (?=[A-Za-z0-9])")
-LAST_AGREEMENT = re.compile(rb".*[A-Za-z0-9.,] (?=[A-Za-z0-9])", re.DOTALL)
+#: A space between two characters that aren't white space. Of those beyond ASCII, blocks of
+#: UTF-8 without any white space count.
+AGREEMENT = rb"(?:[A-Za-z0-9.,]|[\xC3-\xDF][\x80-\xBF]|[\xE0\xE4-\xED][\x80-\xBF]{2}) (?=[A-Za-z0-9\xC3-\xDF\xE0\xE4-\xED])"
+FIRST_AGREEMENT = re.compile(AGREEMENT)
+LAST_AGREEMENT = re.compile(rb".*" + AGREEMENT, re.DOTALL)
+
+#: White space that is too long for the look-ahead of SPLIT_PATTERN.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
@@ -73,11 +79,21 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int], special: dict[str, int]) -> None:
         self.bpe = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.whole = tiktoken.Encoding("whole", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+        self.special = tuple(special)
         self.known: dict[bytes, np.ndarray] = {}
         self.room = REUSE_BYTES
 
     def _tokens(self, data: bytes) -> np.ndarray:
-        return self.bpe.encode_to_numpy(data.decode("utf-8"), allowed_special="all")
+        text, start, parts = data.decode("utf-8"), 0, []
+        for space in LONG_SPACE.finditer(text):
+            # All but the last character is one piece, as is white space before a special token or the end.
+            end = space.end() - (space.end() < len(text) and not text.startswith(self.special, space.end()))
+            parts.append(self.bpe.encode_to_numpy(text[start : space.start()], allowed_special="all"))
+            parts.append(self.whole.encode_to_numpy(text[space.start() : end], disallowed_special=()))
+            start = end
+        last = self.bpe.encode_to_numpy(text[start:], allowed_special="all")
+        return np.concatenate([*parts, last]) if parts else last
 
     def _reused(self, data: bytes) -> np.ndarray:
         found = self.known.get(data)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Elements whose content is never text for readers; it ends only at their own end tag.
-RAW_ELEMENTS = "script style noscript template textarea title svg math iframe".split()
+RAW_ELEMENTS = "script style noscript template textarea title svg iframe".split()
 #: Elements beside the main text.
 SIDE_ELEMENTS = "head nav header footer aside form button select menu dialog".split()
 #: Words in a class, id or role that mark such an element too.
@@ -29,6 +29,9 @@ SIDE_NAMES = (
     "header menu nav navbar navigation newsletter notice notices pagination popup promo promoted related replies "
     "respond share sharing sidebar social sponsor sponsored subscribe toolbar widget contentinfo complementary"
 ).split()
+#: What may follow such a word in a name, as in "share-buttons"; "header-files" is something else.
+NAME_ENDINGS = frozenset("area bar bottom box button buttons container content form inner item left link links list main outer right section slot top unit wrap wrapper".split())
+HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 #: Elements that start a new block of text.
 BLOCK_ELEMENTS = (
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -43,9 +46,11 @@ VOID_ELEMENTS = "area base br col embed hr img input link meta source track wbr"
 MAIN_ELEMENTS = ("article", "main")
 
 _RAW = "|".join(RAW_ELEMENTS)
+#: The rest of a tag up to its end; a quote that is never closed is a plain character.
+_REST = r"""(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+"""
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<[!?][^>]*(?:>|\Z)|<(?P<end>/?)(?P<name>[A-Za-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
+    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW})\b{_REST}>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<[!?][^>]*(?:>|\Z)|<(?P<end>/?)(?P<name>[A-Za-z][^\s/>]*)(?P<rest>{_REST})(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
 NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -56,8 +61,10 @@ BLOCKS = frozenset([*BLOCK_ELEMENTS, "body"])
 SIDES, NAMES, VOIDS = frozenset(SIDE_ELEMENTS), frozenset(SIDE_NAMES), frozenset(VOID_ELEMENTS)
 #: What a tag scores that labelled pages don't hold.
 UNKNOWN_TAG_SCORE = -0.5
-#: Stands for an element that was passed over.
-PASSED_OVER = "(beside)"
+#: Stand for an element that was passed over: a block, or part of a line.
+PASSED_OVER, PASSED_WITHIN = "(beside)", "(within)"
+#: Least share of a tag's occurrences on either side, so that its score doesn't grow with the number of pages.
+LEAST_SHARE = 0.001
 
 
 class Piece(NamedTuple):
@@ -72,7 +79,7 @@ def is_side(name: str, attributes: str) -> bool:
     """Whether an element stands beside the main text, by its name or what it calls itself."""
     if name in SIDES:
         return True
-    return name not in (*MAIN_ELEMENTS, "html", "body") and has_side_name(attributes)
+    return name not in (*MAIN_ELEMENTS, *HEADINGS, "html", "body") and has_side_name(attributes)
 
 
 def has_side_name(attributes: str) -> bool:
@@ -80,7 +87,7 @@ def has_side_name(attributes: str) -> bool:
     for quoted in NAMING.findall(attributes):
         for word in "".join(quoted).lower().split():
             parts = re.split("[-_]+", word)
-            if parts[0] not in ("with", "has", "no") and (parts[0] in NAMES or parts[-1] in NAMES):
+            if parts[0] not in ("with", "has", "no") and (parts[-1] in NAMES or parts[0] in NAMES and NAME_ENDINGS.issuperset(parts[1:])):
                 return True
     return False
 
@@ -95,7 +102,7 @@ def pieces(page: str) -> list[Piece]:
     found, hidden = scanned(page)
     if hidden and not any(p.inside for p in found):
         found, _ = scanned(page, uncover=True)
-    if any(p.tag == PASSED_OVER for p in found) and not any(p.text.strip() for p in found):
+    if any(p.tag in (PASSED_OVER, PASSED_WITHIN) for p in found) and not any(p.text.strip() for p in found):
         found, _ = scanned(page, wrapped=True)
     return found
 
@@ -147,7 +154,8 @@ def scanned(page: str, uncover: bool = False, wrapped: bool = False) -> tuple[li
                 side, around = -1, side
         if side < 0:
             beside = not empty and (name in SIDES and name != "form" if wrapped else is_side(name, m["rest"]))
-            found.append(Piece(PASSED_OVER if beside else shown, "", main >= 0))
+            passed_as = PASSED_OVER if name in BLOCKS else PASSED_WITHIN
+            found.append(Piece(passed_as if beside else shown, "", main >= 0))
             side = len(opened) if beside else -1
         if not empty:
             if main < 0 and name in MAIN_ELEMENTS and (side < 0 or not uncover):
@@ -174,7 +182,15 @@ def best_stretch(scores: list[float]) -> tuple[int, int]:
 def main_text(page: str | None, tag_scores: dict[str, float]) -> str:
     """Main text of a page: one line per block, empty if there is none."""
     found = pieces(page or "")
-    start, end = best_stretch([tag_scores.get(p.tag, UNKNOWN_TAG_SCORE) if p.tag else len(p.text.split()) for p in found])
+    named = any(p.inside and p.text.strip() for p in found)
+
+    def score(p: Piece) -> float:
+        if p.tag:
+            return tag_scores.get(p.tag, UNKNOWN_TAG_SCORE)
+        # Words outside of what a page itself marks as its main text count against it.
+        return len(p.text.split()) * (1 if p.inside or not named else -1)
+
+    start, end = best_stretch([*map(score, found)])
     blocks = [[]]
     for p in found[start:end]:
         name = p.tag.lstrip("/")
@@ -192,13 +208,14 @@ def fit_tag_scores(pages: DataFrame, page: str = "html") -> dict[str, float]:
     """Scores of tags, from all pages that mark their main text with an element of its own.
 
     A tag scores the logarithm of how much more often it lies inside than outside
-    of main texts, 0 at most. The result has two entries for each known tag at most.
+    of main texts, 0 at most. Only shares count, so more pages of the same kind give
+    the same scores. The result has two entries for each known tag at most.
     """
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             labelled = (found for found in map(pieces, batch["page"]) if any(p.inside for p in found))
-            tags = pd.DataFrame([(p.tag, p.inside) for found in labelled for p in found if p.tag not in ("", PASSED_OVER)], columns=["tag", "inside"])
+            tags = pd.DataFrame([(p.tag, p.inside) for found in labelled for p in found if p.tag not in ("", PASSED_OVER, PASSED_WITHIN)], columns=["tag", "inside"])
             yield tags.groupby(["tag", "inside"]).size().rename("n").reset_index()
 
     counts = (
@@ -208,7 +225,12 @@ def fit_tag_scores(pages: DataFrame, page: str = "html") -> dict[str, float]:
         .groupBy("tag")
         .agg(F.sum(F.when(F.col("inside"), F.col("n"))).alias("inside"), F.sum(F.when(~F.col("inside"), F.col("n"))).alias("outside"))
     )
-    return {r["tag"]: min(0.0, math.log(((r["inside"] or 0) + 1) / ((r["outside"] or 0) + 1))) for r in counts.collect()}
+
+    def score(inside: int, outside: int) -> float:
+        share = inside / (inside + outside)
+        return min(0.0, math.log(max(share, LEAST_SHARE) / max(1 - share, LEAST_SHARE)))
+
+    return {r["tag"]: score(r["inside"] or 0, r["outside"] or 0) for r in counts.collect()}
 
 
 def extract_text(page: Column, tag_scores: dict[str, float]) -> Column:

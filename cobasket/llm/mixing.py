@@ -158,8 +158,6 @@ def mix_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     documents are alike, and all stay.
     """
     weights, _, steps = fitted_mixture(docs, labels)
-    uses = copies(final_rate(F.col("_shares"), steps), F.xxhash64("text"))
-    repeated = docs.withColumn("_shares", posteriors(F.col("text"), weights)).withColumn(
-        "_use", F.explode(F.array_repeat(F.lit(1), uses))
-    )
-    return repeated.select(*docs.columns)
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), posteriors(F.col("text"), weights).alias("shares"), F.struct("*").alias("row"))
+    uses = copies(final_rate(F.col("shares"), steps), F.col("text_key"))
+    return rows.select("row", F.explode(F.array_repeat(F.lit(1), uses))).select("row.*")

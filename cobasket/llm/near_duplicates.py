@@ -246,12 +246,13 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     Of rows that repeat both ``doc_id`` and text one stays.
     """
     kept = F.col("at").eqNullSafe(F.col("first")).alias("kept")
-    groups = stored(grouped_documents(docs, 5, 80).select(F.col("at.doc_id").alias("_id"), F.col("at.text_key").alias("_text_key"), kept), "groups")
-    removed = stored(groups.where("NOT kept").select("_id", "_text_key").distinct(), "removed")
-    repeated = stored(groups.where("kept").groupBy("_id", "_text_key").count().where("count > 1").select("_id", "_text_key"), "repeated")
-    same = F.col("doc_id").cast("bigint").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_text_key"))
-    kept = docs.join(small(removed), same, "left_anti")
+    groups = stored(grouped_documents(docs, 5, 80).select(F.col("at.doc_id").alias("id"), F.col("at.text_key").alias("text_key"), kept), "groups")
+    removed = stored(groups.where("NOT kept").select("id", "text_key").distinct(), "removed")
+    repeated = stored(groups.where("kept").groupBy("id", "text_key").count().where("count > 1").select("id", "text_key"), "repeated")
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("own_id"), F.xxhash64("text").alias("own_key"), F.struct("*").alias("row"))
+    same = F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_key") == F.col("text_key"))
+    left = rows.join(small(removed), same, "left_anti")
     if repeated.isEmpty():
-        return kept
-    again = kept.join(small(repeated), same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(small(repeated), same, "left_anti").unionByName(again)
+        return left.select("row.*")
+    again = left.join(small(repeated), same, "left_semi").dropDuplicates(["own_id", "own_key"])
+    return left.join(small(repeated), same, "left_anti").unionByName(again).select("row.*")

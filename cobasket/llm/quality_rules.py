@@ -245,4 +245,5 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass every rule, with their columns as they were."""
-    return quality_profile(docs).where("kept").select(*docs.columns)
+    whole = docs.select("text", "lang", F.struct("*").alias("row"))  # no column can clash with the counts
+    return quality_profile(whole).where("kept").select("row.*")

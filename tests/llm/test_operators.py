@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 from itertools import accumulate
 
 import pytest
@@ -82,7 +83,8 @@ def test_tokens_equal_those_of_the_tokenizers_library(spark, odd_texts):
     tokenizer = Tokenizer.from_file(path)
     rnd = random.Random(2)
     pieces = ["a", "b ", "  ", "\n", "é", " ", "'s", "12 ", "...", "<|endoftext|>", "日本", " word", " don't"]
-    texts = [*odd_texts, *("".join(rnd.choice(pieces) for _ in range(2000)) for _ in range(20))]
+    spaces = [" " * 1_500_000 + "a", "a" + "\n" * 1_100_000 + "b", "é\u3000 " + "\t " * 600_000 + "<|endoftext|>" + " " * 20_000]
+    texts = [*odd_texts, *spaces, *("".join(rnd.choice(pieces) for _ in range(2000)) for _ in range(20))]
     encoded = bpe.encode_documents(documents(spark, texts).withColumn("ids", F.lit(1)), path)
     for row in bpe.decode_documents(encoded, path).collect():
         want = tokenizer.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
@@ -90,6 +92,19 @@ def test_tokens_equal_those_of_the_tokenizers_library(spark, odd_texts):
         assert row.decoded == tokenizer.decode(want, skip_special_tokens=False)
 
 
+def test_chunks_are_reused_in_any_script_with_spaces():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder = bpe.Encoder(*bpe.vocabulary(path))
+    for letters in ("абвгдежзиклмно", "αβγδεζηθικλμνο", "अआइईउऊएऐओऔकखगघ"):
+        rnd = random.Random(1)
+        text = " ".join("".join(rnd.choices(letters, k=5)) for _ in range(3000))
+        encoder.known.clear()
+        assert encoder.encode(text).tolist() == Tokenizer.from_file(path).encode(text).ids
+        before = len(encoder.known)
+        encoder.encode("Start " + text)
+        assert before > 10 and len(encoder.known) <= before + 2
+
+
 def test_shards_have_the_smallest_possible_maximum(spark, odd_texts):
     rows = sharding.shard_documents(documents(spark, odd_texts), n_shards=4).collect()
     shards = {odd_texts[r.doc_id] or "": set() for r in rows}
@@ -222,6 +237,29 @@ def test_text_of_pages_that_lie_in_a_side_element():
     assert html_text.main_text(f"<body><form><main>{text}{comment}</main>Send or reset</form>{comment}</body>", {}) == "Head\nOne two three"
 
 
+def test_parts_of_a_line_and_of_an_article_stay():
+    def text(body):
+        return html_text.main_text(f"<body><main>{body}</main><p>All rights reserved by the owners of this site and all others</p></body>", {})
+
+    assert text("<p>Press the <button>OK</button> key</p>") == "Press the key"
+    assert text("<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds for all of these</p>") == "So x=2 holds for all of these"
+    assert text('<h2 id="header-files">Header files</h2><section class="social-history">One two</section>') == "Header files\nOne two"
+    assert text('<p>One of many</p><div class="share-buttons">Tell others</div><h2 class="header">Two three</h2>') == "One of many\nTwo three"
+
+
+def test_page_text_does_not_depend_on_the_number_of_pages(spark):
+    page = "<body><nav>Home</nav><article><h1>Head</h1><p>One two three</p></article><p>All rights reserved by the owners of this site and all others</p></body>"
+    scores = [html_text.fit_tag_scores(spark.range(n).select(F.lit(page).alias("html"))) for n in (3, 4000)]
+    assert scores[0] == scores[1] and html_text.main_text(page, scores[0]) == "Head\nOne two three"
+
+
+def test_unclosed_tags_and_quotes_take_linear_time():
+    start = time.perf_counter()
+    assert html_text.main_text("<a " * 350_000 + '"', {}) == ""
+    assert html_text.main_text("<p>One</p>" + "<b class='" * 100_001 + "> two", {}).startswith("One")
+    assert time.perf_counter() - start < 5
+
+
 def test_archives_of_both_versions(spark, tmp_path):
     def http(n: int, payload: str) -> str:
         return f"HTTP/1.1 200 OK\r\nX-N: {n}\r\nContent-Length: {len(payload)}\r\n\r\n{payload}"
@@ -246,3 +284,20 @@ def test_pipeline_of_nothing(spark, tmp_path, texts):
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_pipeline_on_real_rows_keeps_clashing_columns(spark, tmp_path):
+    clean = [prose(i) for i in range(40)]
+    texts = [*clean, clean[0], clean[1] + " indeed", "\n".join([prose(90), clean[2].split("\n")[0]]), "a b c " * 50, None, ""]
+    names = "n_words kept n_lines removed _id row text_key shares own_id key ids_of".split()
+    docs = documents(spark, texts).select("*", *[(F.col("doc_id") * 2).alias(c) for c in names])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    rows = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert all(r[c] == 2 * i for i, r in rows.items() for c in names)
+    encoder = bpe.Encoder(*bpe.vocabulary(corpus_pipeline.tokenizer_path()))
+    read = {i: encoder.bpe.decode([int.from_bytes(r.ids[k : k + 4], "little") for k in range(0, len(r.ids), 4)]) for i, r in rows.items()}
+    # The copies lose their lines and then count as empty; the text that borrows a line keeps its own.
+    assert {i: read[i] for i in range(40)} == dict(enumerate(clean)) and read[42] == prose(90)
+    assert {i for i in read if i > 39} - {40, 41} == {42} and not any(read.get(i) for i in (40, 41))
+    assert all(r.n_chars == len(read[i]) for i, r in rows.items())

@@ -17,6 +17,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -79,11 +80,16 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int], special: dict[str, int]) -> None:
         self.bpe = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        self.whole = tiktoken.Encoding("whole", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+        self.ranks = ranks
         self.special = tuple(special)
         self.known: dict[bytes, np.ndarray] = {}
         self.room = REUSE_BYTES
 
+    @cached_property
+    def whole(self) -> tiktoken.Encoding:
+        """Merges a text as one piece. Few tasks need it, and it takes as much memory as ``bpe``."""
+        return tiktoken.Encoding("whole", pat_str=r"(?s:.+)", mergeable_ranks=self.ranks, special_tokens={})
+
     def _tokens(self, data: bytes) -> np.ndarray:
         text, start, parts = data.decode("utf-8"), 0, []
         for space in LONG_SPACE.finditer(text):

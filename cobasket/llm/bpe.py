@@ -31,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: A chunk has 2 ** CHUNK_BITS bytes on average.
 CHUNK_BITS = 10
 #: Chunks kept for reuse by one task, in bytes of text.
-REUSE_BYTES = 32 << 20
+REUSE_BYTES = 16 << 20
 #: A new number for each byte value, for the rolling hash.
 BYTE_HASH = np.random.default_rng(1).integers(0, 1 << 32, 256, dtype=np.uint32)
 

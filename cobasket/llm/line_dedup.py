@@ -105,39 +105,37 @@ def marks(words: Column, half: int) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), mark)
 
 
-def keys_of(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+def marks_agree(a: str, b: str) -> Column:
+    """Whether two lines can be alike by their marks: each one that differs is a word that only one of them has."""
+    different = sum(F.bit_count(F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}"))) for half in ("low", "high"))
+    return (100 + PERCENT) * different <= (100 - PERCENT) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
 
-def with_both(pairs: DataFrame, lines: DataFrame, *columns: str) -> DataFrame:
-    """``pairs`` with ``columns`` of either line, named for its side."""
-    for side in ("a", "b"):
-        pairs = pairs.join(lines.select(F.col("key").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
-    return pairs
+def with_marks(postings: DataFrame, side: str, marked: DataFrame) -> DataFrame:
+    """``postings`` with the marks of the line that ``side`` stands for, in that struct."""
+    found = postings.join(small(marked), F.col(f"{side}.key") == marked["key"])
+    return found.withColumn(side, F.struct(f"{side}.*", "low", "high")).drop("key", "low", "high")
 
 
 def alike(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Those of the ``pairs`` of keys ``a`` and ``b`` whose sets match.
-
-    Words that only one of two sets has leave marks that differ, so most pairs are ruled
-    out by a few bytes and only the others meet with their full sets.
-    """
+    """``key`` of each line whose set matches that of a line it is paired with; ``pairs`` has their keys ``a`` and ``b``."""
     pairs = stored(pairs.distinct(), "line-pairs")
-    words = F.col("words")
-    sets = lines.join(small(stored(keys_of(pairs), "line-keys")), "key").select("key", line_set(F.col("line")).alias("words"))
-    sets = stored(sets.select("*", F.size(words).alias("n"), marks(words, 0).alias("low"), marks(words, 1).alias("high")), "line-sets")
-    marked = with_both(pairs, small(sets.select("key", "n", "low", "high")), "n", "low", "high")
-    different = sum(F.bit_count(F.col(f"{half}_a").bitwiseXOR(F.col(f"{half}_b"))) for half in ("low", "high"))
-    near = stored(marked.where((100 + PERCENT) * different <= (100 - PERCENT) * (F.col("n_a") + F.col("n_b"))).select("a", "b", "n_a", "n_b"), "near-pairs")
-    full = stored(sets.join(small(stored(keys_of(near), "near-keys")), "key").select("key", "words", "n"), "near-sets")
-    if (full.agg(F.sum("n")).first()[0] or 0) <= SMALL_WORDS:
-        full = F.broadcast(full)
+    keys = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "line-keys")
+    sets = stored(lines.join(small(keys), "key").select("key", line_set(F.col("line")).alias("words")), "line-sets")
+    if (sets.agg(F.sum(F.size("words"))).first()[0] or 0) <= SMALL_WORDS:
+        sets = F.broadcast(sets)
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("key").alias(side), F.col("words").alias(f"words_{side}")), side)
     common = F.size(F.array_intersect("words_a", "words_b"))
-    return with_both(near, full, "words").where(100 * common >= PERCENT * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
+    return pairs.where((100 + PERCENT) * common >= PERCENT * (F.size("words_a") + F.size("words_b"))).select(F.col("a").alias("key")).distinct()
 
 
 def near_repeats(lines: DataFrame) -> DataFrame:
-    """``key`` of each line that matches an earlier one; ``lines`` are all different."""
+    """``key`` of each line that matches an earlier one; ``lines`` are all different.
+
+    Lines that share neighbours by chance become more frequent in a larger corpus. Their
+    marks travel with them, so such pairs end where they meet and are never shuffled.
+    """
     order = ["doc_id", "line_no", "key"]
     group = Window.partitionBy("token").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     columns = [*order, "n", "place"]
@@ -149,14 +147,18 @@ def near_repeats(lines: DataFrame) -> DataFrame:
     useful = (F.col("own.key") != F.col("first.key")) & ((F.col("n_lines") > 2) | can_match("own", "first"))
     shared = stored(grouped.where(useful), "shared-neighbours")
 
-    later = shared.where(can_match("own", "first")).select(F.col("own.key").alias("a"), F.col("first.key").alias("b"))
-    found = stored(alike(later, lines).select(F.col("a").alias("key")).distinct(), "first-matches")
+    keys = stored(shared.select(F.explode(F.array("own.key", "first.key")).alias("key")).distinct(), "sharing-lines")
+    words = lines.join(small(keys), "key").select("key", line_set(F.col("line")).alias("words"))
+    marked = stored(words.select("key", marks(F.col("words"), 0).alias("low"), marks(F.col("words"), 1).alias("high")), "line-marks")
+    later = with_marks(with_marks(shared.where(can_match("own", "first")), "own", marked), "first", marked)
+    pairs = later.where(marks_agree("own", "first")).select(F.col("own.key").alias("a"), F.col("first.key").alias("b"))
+    found = stored(alike(pairs, lines), "first-matches")
 
-    others = shared.where("n_lines > 2").select("token", "own")
+    others = with_marks(shared.where("n_lines > 2").select("token", "own"), "own", marked)
     rest = others.join(small(found), F.col("own.key") == F.col("key"), "left_anti")
-    pairs = rest.join(others.withColumnRenamed("own", "other"), "token").where("other < own").where(can_match("own", "other"))
-    more = alike(pairs.select(F.col("own.key").alias("a"), F.col("other.key").alias("b")), lines).select(F.col("a").alias("key"))
-    return found.unionByName(more.distinct())
+    both = rest.join(others.withColumnRenamed("own", "other"), "token").where("other < own")
+    pairs = both.where(can_match("own", "other") & marks_agree("own", "other")).select(F.col("own.key").alias("a"), F.col("other.key").alias("b"))
+    return found.unionByName(alike(pairs, lines))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

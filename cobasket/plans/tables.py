@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cobasket.operators import groups
 from cobasket.operators import items as item_ops
 from cobasket.operators import lines as line_ops
 from cobasket.operators import pairs as pair_ops
@@ -133,6 +134,11 @@ def order_affinities(spark: SparkSession, root: str) -> DataFrame:
     return rules.product_affinities(order_items(spark, root))
 
 
+def catalogue_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The whole catalogue in groups of products that are bought together."""
+    return groups.product_groups(order_pair_counts(spark, root))
+
+
 def weak_scaling_pair_counts(spark: SparkSession, root: str) -> DataFrame:
     """Pair counts over the items stacked twice: every count grows fourfold."""
     return pair_ops.pair_counts(item_ops.replicate_items(order_items(spark, root), WEAK_SCALING_COPIES))

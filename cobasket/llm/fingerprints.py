@@ -22,9 +22,9 @@ SHIFT = 64 - BIN_BITS
 KEPT = (1 << KEPT_BITS) - 1
 #: The largest hash of each bin in ascending order; it stands for an empty bin.
 EMPTY = [((b - BINS // 2 + 1) << SHIFT) - 1 for b in range(BINS)]
-#: Documents are put in order within this many ranges of ids, at most.
-MAX_BLOCKS = 1 << 16
-MIN_IDS_PER_BLOCK = 1024
+#: Documents are put in order within ranges of ids that hold about so many of them, or within this many ranges.
+ROWS_PER_BLOCK = 1024
+MAX_BLOCKS = 1 << 13
 
 
 def fingerprint(text: Column) -> Column:
@@ -84,21 +84,32 @@ def likeness(one: Column, other: Column) -> Column:
     return F.greatest((F.size(same) / BINS - chance) / (1 - chance), F.lit(0.0))
 
 
+def block_of(docs: DataFrame, key: str) -> Column:
+    """Number of the range that the integer ``key`` lies in; ranges hold about as many rows each, however uneven the keys are."""
+    n = min(docs.count() // ROWS_PER_BLOCK, MAX_BLOCKS - 1)
+    shares = [i / (n + 1) for i in range(1, n + 1)]
+    found = docs.agg(F.percentile_approx(key, shares, 4 * MAX_BLOCKS)).first()[0] if n else None
+    starts = sorted({*(found or [])})
+    if not starts:
+        return F.when(F.col(key).isNull(), -1).otherwise(0)
+    table = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(starts).bit_length()))])
+
+    def search(at: Column, step: Column) -> Column:
+        return F.when(F.get(table, at + step - 1) <= F.col(key), at + step).otherwise(at)
+
+    return F.when(F.col(key).isNull(), -1).otherwise(F.aggregate(steps, F.lit(0), search))
+
+
 def with_next(docs: DataFrame, key: str, tie: str, columns: list[str]) -> DataFrame:
     """``docs`` with ``next_<column>`` from the row with the next lower key; the last row's next is the first.
 
     Rows are ordered within ranges of the integer key. The first row of each range
     is also sent to the range before it, so that no task sees all rows. Null keys
     come last; rows with one key are in the order of a hash of the column ``tie``.
+    An empty table stays empty.
     """
-    low, high = docs.agg(F.min(key), F.max(key)).first()
-    width = max(MIN_IDS_PER_BLOCK, ((high or 0) - (low or 0)) // MAX_BLOCKS + 1)
-    placed = docs.withColumns(
-        {
-            "_block": F.coalesce(F.floor((F.col(key) - (low or 0)) / width), F.lit(-1)).cast("bigint"),
-            "_hash": F.xxhash64(tie),
-        }
-    )
+    placed = docs.withColumns({"_block": block_of(docs.select(key), key), "_hash": F.xxhash64(tie)})
     firsts = placed.groupBy("_block").agg(F.max(F.struct(F.col(key).alias("k"), F.col("_hash").alias("h"))).alias("first"))
     down = Window.orderBy(F.desc("_block"))  # one row a range, at most MAX_BLOCKS + 1
     guests = firsts.select(
@@ -129,7 +140,8 @@ def edited(text: Column, other: Column) -> Column:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all ``documents`` in ``folder`` and of their texts after an edit.
 
-    The edit puts the beginning of the next document in place of the second half.
+    The edit puts the beginning of the next document in place of the second half. A null
+    text counts as empty, equal texts have equal fingerprints, and no documents give no rows.
     """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     prints = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("fingerprint", fingerprint(F.col("text")))

@@ -28,6 +28,10 @@ from cobasket.llm.stored import stored
 #: Number of fields in a record's first line, by version of the ARC format.
 ARC_FIELDS = {"1": 5, "2": 10}
 RECORD_END = "\r\n\r\n"
+#: WARC files end after so many records.
+RECORDS_PER_FILE = 4096
+#: Up to so many revisits are sent to all tasks, which then needn't shuffle archives.
+SMALL_REVISITS = 500_000
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 
 
@@ -129,12 +133,13 @@ def archive_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").load(folder).select("path", "content")
 
 
-def convert_arc_folder(spark: SparkSession, arc_folder: str, warc_folder: str, order_header: str = "") -> None:
+def convert_arc_folder(spark: SparkSession, arc_folder: str, warc_folder: str, order_header: str = "", records_per_file: int = RECORDS_PER_FILE) -> None:
     """Writes the records of all ARC files in a folder as WARC files to a new folder.
 
     Among HTTP responses with equal payloads the first is the one with the smallest
     number in the HTTP header ``order_header``, then the earliest date. Records
-    without that header come before others. An empty folder gives no records.
+    without that header come before others. An empty folder gives no records. Each WARC
+    file has ``records_per_file`` records at most, the one that describes it included.
     """
 
     def indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -151,20 +156,27 @@ def convert_arc_folder(spark: SparkSession, arc_folder: str, warc_folder: str, o
     archives = archive_files(spark, arc_folder)
     index = stored(archives.mapInPandas(indexed, "path string, id string, digest string, number bigint, date string"), "arc-index")
     firsts = index.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("number", "date", "id"))["id"].alias("original"))
-    repeated = stored(firsts.where("n > 1").select("digest", "original"), "arc-originals")
+    repeated = stored(firsts.where("n > 1"), "arc-originals")
     revisits = (
         index.join(repeated, "digest").where("id != original").groupBy("path").agg(F.map_from_entries(F.collect_list(F.struct("id", "original"))).alias("originals"))
     )  # a map has no more entries than its archive has records
+    if (repeated.agg(F.sum("n")).first()[0] or 0) <= SMALL_REVISITS:
+        revisits = F.broadcast(revisits)
 
     def rewritten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         about = b"software: cobasket\r\nformat: WARC File Format 1.0\r\n"
-        info = {"WARC-Type": "warcinfo", "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>", "WARC-Date": "1970-01-01T00:00:00Z", "Content-Type": "application/warc-fields"}
-        yield pd.DataFrame({"record": [warc_record(info, about)]})
+        info = {"WARC-Type": "warcinfo", "WARC-Record-ID": "", "WARC-Date": "1970-01-01T00:00:00Z", "Content-Type": "application/warc-fields"}
+        written = 0
         for batch in batches:
             for path, content, originals in zip(batch["path"], batch["content"], batch["originals"], strict=True):
                 known = dict(originals or {})
                 rows, size = [], 0
                 for r in arc_records(opened(content)):
+                    if written % records_per_file == 0:
+                        info["WARC-Record-ID"] = f"<urn:uuid:{uuid.uuid4()}>"
+                        rows.append(warc_record(info, about))
+                        written += 1
+                    written += 1
                     rows.append(converted(path, r, known.get(record_id(path, r.offset))))
                     size += len(rows[-1])
                     if size > 8 << 20:
@@ -174,7 +186,8 @@ def convert_arc_folder(spark: SparkSession, arc_folder: str, warc_folder: str, o
 
     records = archives.join(revisits, "path", "left").mapInPandas(rewritten, "record binary")
     # A cast from binary keeps all bytes, and the two line ends that close a record are the writer's separator.
-    records.select(F.col("record").cast("string")).write.option("lineSep", RECORD_END).option("compression", "gzip").text(warc_folder)
+    lines = records.select(F.col("record").cast("string")).write.option("lineSep", RECORD_END).option("compression", "gzip")
+    lines.option("maxRecordsPerFile", records_per_file).text(warc_folder)
 
 
 def read_warc_folder(spark: SparkSession, folder: str, payload: bool = True) -> DataFrame:

@@ -171,9 +171,19 @@ def test_fingerprints(spark, odd_texts):
     near = prints.crossJoin(prints.where("doc_id = 0").select(F.col("f").alias("g"))).select("doc_id", fingerprints.likeness(F.col("f"), F.col("g")).alias("n"))
     likeness = {r.doc_id: r.n for r in near.collect()}
     assert likeness[1] == 1 and likeness[2] > 0.8 and max(likeness[i] for i in range(9, 40)) < 0.1
-    nexts = fingerprints.with_next(documents(spark, odd_texts).select((F.col("doc_id") * 900).alias("doc_id"), "text"), "doc_id", "text", ["doc_id"])
-    last = (len(odd_texts) - 1) * 900
-    assert {r.doc_id: r.next_doc_id for r in nexts.collect()} == {i * 900: i * 900 - 900 if i else last for i in range(len(odd_texts))}
+
+
+def test_the_next_document_is_found_across_uneven_ranges_of_ids(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "ROWS_PER_BLOCK", 10)
+    ids = [*range(-40, 300), 10**15]
+    docs = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string")
+    assert docs.groupBy(fingerprints.block_of(docs, "doc_id")).count().agg(F.max("count")).first()[0] <= 20
+    nexts = fingerprints.with_next(docs, "doc_id", "text", ["doc_id"])
+    assert {r.doc_id: r.next_doc_id for r in nexts.collect()} == dict(zip(ids, [ids[-1], *ids]))
+    assert fingerprints.with_next(docs.limit(0), "doc_id", "text", ["doc_id"]).count() == 0
+    unnamed = docs.unionByName(spark.createDataFrame([(None, "x"), (None, "y")], docs.schema))
+    found = {r.text: r.next_text for r in fingerprints.with_next(unnamed, "doc_id", "text", ["text"]).collect()}
+    assert found[str(10**15)] == "299" and found["-40"] in "xy" and {found["x"], found["y"]} < {"x", "y", str(10**15)}
 
 
 def test_quality_rules(spark):
@@ -276,6 +286,8 @@ def test_archives_of_both_versions(spark, tmp_path):
     assert {n: r.record_type for n, r in rows.items()} == {8: "response", 9: "revisit", 21: "response", 22: "response", 31: "response", 32: "revisit"}
     assert rows[9].refers_to == rows[8].id and rows[9].payload_bytes == rows[8].payload_bytes == 18 and rows[8].payload == b"same\r\n\r\nWARC/1.0\r\n"
     assert rows[21].date == "2024-02-03T00:00:00Z" and rows[21].url == "http://a.b/c d"
+    web_archives.convert_arc_folder(spark, str(tmp_path / "arc"), str(tmp_path / "short"), "X-N", records_per_file=2)
+    assert len([*(tmp_path / "short").glob("*.gz")]) == 6 and web_archives.read_warc_folder(spark, str(tmp_path / "short")).count() == 6
     assert rows[32].payload_digest == web_archives.payload_digest(b"") and hashlib.sha1(b"").hexdigest()
 
 

@@ -2,7 +2,7 @@
 from how the document's language usually looks.
 
 Each text is reduced to two histograms: characters by class (lower case, upper
-case, digits, white space, ...) and frequent function words. The same
+case, digits, white space, ...) and the language's most frequent words. The same
 histograms summed over all documents of a language are that language's
 reference. A text whose histogram lies far from the reference, by
 Jensen-Shannon distance, is not ordinary prose: tables, symbol noise, shouting.
@@ -16,13 +16,8 @@ from pyspark.sql import functions as F
 from cobasket.llm.stored import stored
 from cobasket.llm.words import WHITE_SPACE, let, shingle_hashes, words_of
 
-#: Frequent function words of English, French, German and Spanish.
-COMMON_WORDS = (
-    "the of and to in a is that for it was as with be by on not he this are or his from at which but have an had they "
-    "le la les de des du et un une en que qui dans est pour pas par sur au aux avec il elle ce se plus ou son "
-    "der die das und ist von zu den mit sich auf für nicht ein eine dem es im auch als wird sie bei aus nach "
-    "el los las y del una por con para su al lo como no sus más pero es son"
-).split()
+#: A word with a letter that makes up this share of a language's words is common there; 200 words can be, at most.
+COMMON_SHARE = 0.005
 
 #: Character classes, removed from the text one after the other; what is left counts as "other".
 CHAR_CLASSES = {
@@ -96,7 +91,7 @@ def language_references(docs: DataFrame, text: str, lang: str) -> DataFrame:
 
     ``ref_chars`` follows ``CLASS_NAMES`` and is made of the medians of the
     documents' shares, which a minority of odd documents can't move; ``ref_words``
-    maps a word to its share of all words, with "" for all but the common words.
+    maps each common word to its share of all words.
     ``n_docs`` counts the documents that aren't empty.
     """
     shares = with_char_classes(docs.select(lang, text).where(F.length(text) > 0), text).select(
@@ -109,17 +104,17 @@ def language_references(docs: DataFrame, text: str, lang: str) -> DataFrame:
         .agg(F.array(*medians).alias("usual"), F.count(F.lit(1)).alias("n_docs"))
         .select("_lang", "n_docs", _shares(F.col("usual")).alias("ref_chars"))
     )
+    counts = stored(docs.select(lang, F.explode(words_of(F.lower(text))).alias("word")).groupBy(lang, "word").agg(F.count("word").alias("n")), "word-counts")
+    counts = counts.select(_and_all(lang), "word", "n")
+    totals = counts.groupBy(F.col("_lang").alias("_words_lang")).agg(F.sum("n").alias("total"))
     words = (
-        docs.select(lang, F.explode(words_of(F.lower(text))).alias("word"))
-        .withColumn("word", F.when(F.col("word").isin(COMMON_WORDS), F.col("word")).otherwise(""))
-        .groupBy(lang, "word")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(_and_all(lang), "word", "n")
-        .groupBy("_lang", "word")
+        counts.groupBy("_lang", "word")
         .agg(F.sum("n").alias("n"))
-        .groupBy(F.col("_lang").alias("_words_lang"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias("counts"), F.sum("n").alias("total"))
-        .select("_words_lang", F.transform_values("counts", lambda _, n: n / F.col("total")).alias("ref_words"))
+        .join(totals, F.col("_lang").eqNullSafe(F.col("_words_lang")))
+        .where((F.col("n") >= COMMON_SHARE * F.col("total")) & F.col("word").rlike(r"\p{L}"))
+        .groupBy("_words_lang")
+        .agg(F.collect_list(F.struct("word", (F.col("n") / F.col("total")).alias("share"))).alias("common"))
+        .select("_words_lang", F.map_from_entries("common").alias("ref_words"))
     )
     return chars.join(words, F.col("_lang").eqNullSafe(F.col("_words_lang")), "left").drop("_words_lang")
 
@@ -162,7 +157,7 @@ def word_distance(words: Column, reference: Column) -> Column:
     The sorted hits form runs of equal words, so one pass over the run ends
     gives the counts. A reference word that the text lacks adds half its share.
     """
-    hits = F.array_sort(F.filter(words, lambda w: w.isin(COMMON_WORDS)))
+    hits = F.array_sort(F.filter(words, lambda w: F.map_contains_key(reference, w)))
 
     def distance(s: Column) -> Column:
         n = F.size(words)
@@ -175,14 +170,14 @@ def word_distance(words: Column, reference: Column) -> Column:
                 e,
                 lambda i, k: F.struct(
                     ((i - F.coalesce(F.get(e, k - 1), F.lit(-1))) / n).alias("p"),
-                    F.coalesce(F.element_at(reference, F.get(s, i)), F.lit(0.0)).alias("q"),
+                    F.element_at(reference, F.get(s, i)).alias("q"),
                 ),
             )
             return let(runs, total)
 
         def total(runs: Column) -> Column:
             present = _sum(F.transform(runs, lambda r: divergence_term(r["p"], r["q"]) - r["q"] / 2))
-            rest = F.coalesce(F.element_at(reference, F.lit("")), F.lit(0.0))
+            rest = 1 - _sum(F.map_values(reference))
             return present + (1 - rest) / 2 + divergence_term((n - F.size(s)) / n, rest)
 
         return F.sqrt(F.greatest(let(ends, over_runs), F.lit(0.0)))

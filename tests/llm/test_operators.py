@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import time
 from itertools import accumulate
 
@@ -195,6 +196,36 @@ def test_quality_rules(spark):
     assert (rows[60].n_symbols, rows[65].n_dup_lines, rows[63].n_words) == (199, 2, 0)
 
 
+def test_common_words_are_learned_for_any_language(spark):
+    rnd = random.Random(8)  # a made-up language: every other word is one of six, and the rest are names
+
+    def names(n):
+        return ["".join(rnd.choices("aeioklmnprst", k=6)) for _ in range(n)]
+
+    texts = [" ".join(w for name in names(80) for w in (rnd.choice(["ka", "lo", "mi", "ne", "tu", "sa"]), name)) for _ in range(40)]
+    rows = [(i, t, "xx") for i, t in enumerate([*texts, " ".join(names(160))])]
+    rows += [(100 + i, prose(i), "en") for i in range(60)]
+    judged = quality_rules.quality_profile(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    found = {r.doc_id: r for r in judged.collect()}
+    assert {i for i, r in found.items() if not r.kept} == {40}
+    assert not found[40].base_failed and found[40].char_distance < 0.17 and found[40].word_distance > 0.5
+
+
+def test_base_counts_equal_those_of_brute_force(spark, odd_texts):
+    rnd = random.Random(9)
+    texts = [*odd_texts, *("".join(rnd.choices(["a", "b", " ", " ", "\n", "#", "\t", "é", "\u00a0", "|"], k=rnd.randrange(200))) for _ in range(60))]
+    for r in quality_rules.quality_profile(documents(spark, texts)).collect():
+        text = texts[r.doc_id] or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+        again = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)} if len(words) < 1000 else None
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        assert (r.n_words, r.word_chars, r.n_dup_lines) == (len(words), sum(map(len, words)), len(lines) - len({*lines}))
+        assert r.n_symbols == sum(c in "#*$%&|<>" for c in text)
+        assert again is None or r.n_repeat_words == len(again)
+        assert r.base_failed == (len(words) < 50 or 100 * r.n_repeat_words > 50 * len(words))
+
+
 def test_rare_languages_are_judged_by_their_own_texts(spark):
     caseless = str.maketrans("abdefgiklmnorstuhT", "ابدهفغيكلمنورستعحط")  # made-up text in letters without case
     texts = [(prose(i, 60), "en") for i in range(2600)]

@@ -156,9 +156,15 @@ def written(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def number_of(spans: Column, kind: str) -> Column:
+    """How many of ``spans`` are of ``kind``."""
+    # A function of two arguments would get each span's place as the second one.
+    return F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of all ``documents`` in ``folder``: counts by pattern, and where they are."""
     docs = with_secrets(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
     by_pattern = F.filter("secrets", lambda s: s["kind"] < len(PATTERNS))
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
+    counts = [number_of(F.col("secrets"), kind).alias(f"n_{kind}") for kind in KINDS]
     return docs.select("doc_id", *counts, F.sha2(written(by_pattern), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))

@@ -140,6 +140,17 @@ def test_secrets_by_form_and_by_guess_cost(spark):
     assert got[4] == got[5] == got[6] == []
 
 
+def test_secrets_are_counted_by_kind(spark, work_dir):
+    hexes, access = "0123456789abcdef" * 2, "AKIA" + "Q7" * 8
+    texts = [f"{access} {access} {hexes} token=changeme1", f"{hexes} {hexes} {hexes}", "secret: ab", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{work_dir}/documents.parquet")
+    got = {r.doc_id: r for r in secret_scan.document_secrets(spark, work_dir).collect()}
+    assert [(got[i].n_assign, got[i].n_access, got[i].n_hex) for i in range(4)] == [(1, 2, 1), (0, 0, 3), (0, 0, 0), (0, 0, 0)]
+    spans = "hex:0:32,hex:33:65,hex:66:98"
+    assert got[1].spans == spans and got[1].base_sha256 == sha(spans) and got[3].base_sha256 == sha("")
+
+
 def test_guess_cost_is_that_of_the_cheapest_parts():
     words = {"horse": 10.0, "password": 3.0}
     bits = lambda value: secret_scan.guess_bits(value, words)

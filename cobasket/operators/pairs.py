@@ -22,7 +22,9 @@ collected into a single row or task, and no pair is dropped or capped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ITEM_COLUMNS = ("order_id", "product_id")
@@ -34,6 +36,12 @@ DEFAULT_BUCKET_ROWS = 1024
 # A product in this share of all item rows is frequent.
 FREQUENT_SHARE = 0.001
 
+# Pairs that one task adds up, about; each takes some 100 bytes of memory.
+PAIRS_PER_TASK = 4_000_000
+MOST_TASKS = 10_000
+# The number of pairs is estimated from one in so many orders.
+ESTIMATE_FROM = 16
+
 
 def clean_items(rows: DataFrame) -> DataFrame:
     """Order items with both ids present, as (order_id bigint, product_id bigint)."""
@@ -209,6 +217,19 @@ def companion_lists(weighted: DataFrame, rows: DataFrame, bucket_rows: int = DEF
     return lists.unionByName(single)
 
 
+def tasks_for(spark: SparkSession, n_pairs: float) -> int:
+    """How many partitions to add up ``n_pairs`` in, so that the memory of a task doesn't grow with them."""
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, min(math.ceil(n_pairs / PAIRS_PER_TASK), MOST_TASKS))
+
+
+def estimated_pairs(rows: DataFrame) -> float:
+    """About how many pairs the orders of ``rows`` have. It only serves to choose a number of partitions."""
+    some = clean_items(rows).where(F.pmod(F.xxhash64("order_id"), F.lit(ESTIMATE_FROM)) == 0).distinct()
+    widths = some.groupBy("order_id").agg(F.count(F.lit(1)).cast("double").alias("d"))
+    return ESTIMATE_FROM * (widths.agg(F.sum(F.col("d") * (F.col("d") - 1) / 2)).first()[0] or 0)
+
+
 def gathered_pairs(weighted: DataFrame, rows: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS, carry: tuple[str, ...] = ("m",)) -> DataFrame:
     """(product_id, companion_id), each pair of an order once, with c1 and c2 for each column c of ``carry``.
 
@@ -217,7 +238,7 @@ def gathered_pairs(weighted: DataFrame, rows: DataFrame, bucket_rows: int = DEFA
     companions and only formed afterwards. See ``companion_lists`` for the arguments.
     """
     # Fixed, as partitions merged by the size of lists could hold too many pairs.
-    n_partitions = int(weighted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = tasks_for(rows.sparkSession, estimated_pairs(rows))
     return (
         companion_lists(weighted, rows, bucket_rows, carry)
         .repartition(n_partitions, "product_id")

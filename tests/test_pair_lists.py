@@ -30,3 +30,11 @@ def test_a_product_in_all_orders_has_none_of_the_pairs(spark):
     lists = pairs.companion_lists(pairs.weighted_items(items), items)
     assert lists.agg(F.sum(F.size("tails"))).first()[0] == 3 * 3000
     assert lists.groupBy("product_id").agg(F.sum(F.size("tails")).alias("n")).agg(F.max("n")).first()[0] <= 4
+
+
+def test_more_pairs_are_added_up_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "PAIRS_PER_TASK", 300)
+    items = spark.range(4000).select(F.col("id").alias("order_id"), F.explode(F.array(F.lit(5), F.col("id") + 10, F.col("id") + 11)).alias("product_id"))
+    counts = pairs.pair_counts(items).withColumn("task", F.spark_partition_id())
+    per_task = counts.groupBy("task").agg(F.sum("pair_count").alias("n"))
+    assert tuple(per_task.agg(F.sum("n"), F.max("n") < 1500).first()) == (12000, True)

@@ -105,3 +105,13 @@ def test_affinities_match_sql(spark, data_dir, scale):
         for rows in (rows_of(tables.order_affinities(spark, f"{data_dir}/{scale}")), sql_rows(f"{data_dir}/{scale}", tables_sql.PRODUCT_AFFINITIES_SQL))
     )
     assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k]) for k in want)
+
+
+def test_companions_travel_as_lists_with_any_ids(spark):
+    ids = [-(2**63), -5, 0, 3, 2**18, 2**40 + 1, 2**63 - 1, *range(100, 300)]
+    counts = spark.createDataFrame([(min(7, i), max(7, i), 2) for i in ids], "product1 long, product2 long, pair_count long")
+    lists = recommendations.companion_places(counts).where("product_id = 7")
+    assert lists.count() == 6 and lists.agg(F.sum(F.size("places"))).first()[0] == len(ids)
+    purchases = spark.createDataFrame([(1, 7), (1, 0)], "customer_id long, product_id long")
+    offers = recommendations.customer_offers(purchases, counts, 1000)
+    assert rows_of(offers) == sorted(((1, k, i, 2) for k, i in enumerate(sorted(set(ids) - {0}), 1)), key=repr)

@@ -7,7 +7,9 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from cobasket.operators import groups as group_ops
 from cobasket.operators.groups import product_groups
 from cobasket.operators.pairs import pair_counts
 from cobasket.plans import tables
@@ -68,3 +70,15 @@ def test_few_pairs(spark):
 def test_the_whole_catalogue(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     assert check(tables.catalogue_groups(spark, folder), tables.order_pair_counts(spark, folder))[0] > 0
+
+
+def test_many_groups_merge_in_few_steps(spark, monkeypatch):
+    """All products go best with product 0, which takes one of them at a time if groups merge in pairs."""
+    n = 60
+    links = spark.createDataFrame([link for i in range(1, n + 1) for link in ((0, i, 100 + i), (i, 0, 100 + i))], "a long, b long, weight long")
+    members = links.groupBy(F.col("a").alias("product_id")).agg(F.sum("weight").alias("degree")).select("product_id", F.col("product_id").alias("group_id"), "degree")
+    written, stored = [], group_ops.fs.stored
+    monkeypatch.setattr(group_ops.fs, "stored", lambda df, purpose: written.append(purpose) or stored(df, purpose))
+    merged, any_merged = group_ops.merge_groups(links, members, float(2 * sum(range(101, 101 + n))))
+    assert any_merged and merged.select("group_id").distinct().count() == 1
+    assert len(written) < 2 * n

@@ -70,3 +70,12 @@ def report_line_fields(value: Column) -> tuple[Column, Column, Column]:
     parts = [F.get(fields, i).try_cast("bigint") for i in range(3)]
     well_formed = value.rlike(REPORT_LINE) & parts[0].isNotNull() & parts[1].isNotNull() & parts[2].isNotNull()
     return tuple(F.when(well_formed, p) for p in parts)
+
+
+def report_line_numbers(value: Column, names: tuple[str, ...]) -> Column:
+    """Array of one struct with the fields of a ``REPORT_LINE`` as bigints, each null beyond 64 bits."""
+
+    def numbers(fields: Column) -> Column:
+        return F.struct(*(F.get(fields, F.lit(i)).try_cast("bigint").alias(name) for i, name in enumerate(names)))
+
+    return F.transform(F.array(F.split(value, ",")), numbers)

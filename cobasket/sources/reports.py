@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobasket.functions.grammar import report_line_fields
+from cobasket.functions.grammar import REPORT_LINE, report_line_numbers
 from cobasket.sources import fs
 
 COUNT_COLUMNS = ("product1", "product2", "pair_count")
@@ -49,11 +49,12 @@ def parse_report(lines: DataFrame) -> DataFrame:
     Other columns of ``lines`` are kept; lines that are not exactly three 64-bit
     integers joined by single commas give no row.
     """
-    p1, p2, count = report_line_fields(F.col("value"))
     keep = [c for c in lines.columns if c != "value"]
+    # A generator, so that the filter on the numbers doesn't take each line apart again.
     return (
-        lines.select(*keep, p1.alias("product1"), p2.alias("product2"), count.alias("pair_count"))
-        .where(F.col("product1").isNotNull())
+        lines.where(F.col("value").rlike(REPORT_LINE))
+        .select(*keep, F.inline(report_line_numbers(F.col("value"), COUNT_COLUMNS)))
+        .dropna(subset=list(COUNT_COLUMNS))
     )
 
 

@@ -10,7 +10,7 @@ import pytest
 from cobasket.operators.lines import parse_items_strict, parse_lines
 from cobasket.operators.pairs import pair_counts
 from cobasket.plans import job
-from cobasket.sources.reports import format_report, publish_report, read_report, read_report_lines, write_report
+from cobasket.sources.reports import format_report, parse_report, publish_report, read_report, read_report_lines, write_report
 from cobasket.sources.text import scan_lines
 from conftest import rows_of
 
@@ -167,3 +167,13 @@ def test_publish_keeps_the_previous_report(spark, work_dir):
     assert Counter(rows_of(read_report_lines(spark, archive))) == Counter([("1,2,1",)])
     assert Counter(rows_of(read_report_lines(spark, path))) == Counter([("1,2,4",), ("2,3,1",)])
     assert len([n for n in os.listdir(path) if n.startswith("part-")]) == 1
+
+
+def test_report_lines_are_taken_apart_once(spark, capsys):
+    # Made up; only the first two are report lines.
+    lines = ["1,2,3", "+4,-5,9223372036854775807", "1,2,9223372036854775808", "1,2", "1,2,3,4", "1,2,3\r", " 1,2,3", "1,,3", "", None]
+    parsed = parse_report(spark.createDataFrame([(line, "a") for line in lines], "value string, report_dir string"))
+    assert parsed.columns == ["report_dir", "product1", "product2", "pair_count"]
+    assert rows_of(parsed) == [("a", 1, 2, 3), ("a", 4, -5, 9223372036854775807)]
+    parsed.explain()
+    assert capsys.readouterr().out.count("split(") == 1

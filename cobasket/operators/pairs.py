@@ -258,14 +258,34 @@ def by_lower_id(sums: DataFrame) -> DataFrame:
     return sums.select(F.least("product_id", "companion_id").alias("product1"), F.greatest("product_id", "companion_id").alias("product2"), *others)
 
 
+def _summed_pairs(items: DataFrame, bucket_rows: int) -> DataFrame:
+    """(product_id, companion_id, pair_count), the pairs of one product in one partition."""
+    pairs = gathered_pairs(weighted_items(items), clean_items(items), bucket_rows)
+    return pairs.groupBy("product_id", "companion_id").agg(F.sum(F.col("m1") * F.col("m2")).cast("bigint").alias("pair_count"))
+
+
 def pair_counts(items: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """(product1, product2, pair_count) for every pair bought in a common order.
 
     pair_count is the sum over orders of m1 * m2.  Unseen pairs have no row;
     there is no minimum count and no limit.
     """
-    pairs = gathered_pairs(weighted_items(items), clean_items(items), bucket_rows)
-    return by_lower_id(pairs.groupBy("product_id", "companion_id").agg(F.sum(F.col("m1") * F.col("m2")).cast("bigint").alias("pair_count")))
+    return by_lower_id(_summed_pairs(items, bucket_rows))
+
+
+def pair_counts_in_one_partition(items: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """``pair_counts`` gathered in one partition, for a report that must be a single file.
+
+    Counts travel there as one list a product, in order of the companions' ids, which takes
+    a fraction of the space of single rows or lines.
+    """
+    entries = F.sort_array(F.collect_list(F.struct("companion_id", "pair_count"))).alias("entries")
+    lists = _summed_pairs(items, bucket_rows).groupBy("product_id").agg(entries).select("product_id", "entries.companion_id", "entries.pair_count")
+    columns = ("companion_id", "pair_count")
+    parts = {"heads": id_head, "tails": id_tail}
+    packed = lists.select("product_id", *(F.transform(c, part).alias(f"{c}_{name}") for c in columns for name, part in parts.items()))
+    one = packed.repartition(1).select("*", F.posexplode("companion_id_tails").alias("i", "tail"))
+    return by_lower_id(one.select("product_id", *(whole_id(*(F.get(f"{c}_{name}", F.col("i")) for name in parts)).alias(c) for c in columns)))
 
 
 def build_baskets(items: DataFrame) -> DataFrame:

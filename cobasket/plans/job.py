@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobasket.operators.lines import parse_items_strict, parse_lines
-from cobasket.operators.pairs import DEFAULT_BUCKET_ROWS, pair_counts
+from cobasket.operators.pairs import DEFAULT_BUCKET_ROWS, pair_counts_in_one_partition
 from cobasket.sources import fs
 from cobasket.sources.reports import format_report, write_report
 from cobasket.sources.text import files_with_bom, number_lines, sized_lines, tagged_scan
@@ -48,7 +48,7 @@ def _publish_folder(spark: SparkSession, write, output_dir: str) -> None:
 
 def _write_counts(items: DataFrame, staging: str, bucket_rows: int) -> str:
     report = f"{staging}/report"
-    write_report(format_report(pair_counts(items, bucket_rows)), report, single_file=True)
+    write_report(format_report(pair_counts_in_one_partition(items, bucket_rows)), report)
     return report
 
 

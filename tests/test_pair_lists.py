@@ -38,3 +38,11 @@ def test_more_pairs_are_added_up_in_more_tasks(spark, monkeypatch):
     counts = pairs.pair_counts(items).withColumn("task", F.spark_partition_id())
     per_task = counts.groupBy("task").agg(F.sum("pair_count").alias("n"))
     assert tuple(per_task.agg(F.sum("n"), F.max("n") < 1500).first()) == (12000, True)
+
+
+def test_counts_for_a_single_file_are_all_counts(spark):
+    rows = [(o, p) for o in range(30) for p in (-(1 << 40), -3, 7, 7, 70_000 + o % 4, 1 << 50)] + [(99, 1)] * 70_000 + [(99, 2)] * 3
+    items = spark.createDataFrame(rows, "order_id long, product_id long")
+    counts = pairs.pair_counts_in_one_partition(items)
+    assert counts.select(F.spark_partition_id()).distinct().count() == 1
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, pairs.pair_counts(items).collect()))

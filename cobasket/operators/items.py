@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cobasket.operators.pairs import tasks_for
+
 DEFAULT_EXECUTOR_CORES = 4
 DEFAULT_EXECUTORS = 4
 
@@ -54,11 +56,13 @@ def profile_items(rows: DataFrame) -> DataFrame:
     single_row_baskets, repeated_keys, total_pairs.  total_pairs is the sum over
     orders of (n^2 - sum m^2) / 2, which equals the sum of all pair counts.
 
-    Everything derives from one partial aggregation by (order_id, product_id)
+    Everything derives from one aggregation by (order_id, product_id)
     over all rows; per-order and per-product summaries are tagged rows of a
     union that a single global aggregate reads, so no join is needed.
     """
-    keyed = rows.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("m"))
+    # In as many tasks as the rows need, so that the memory of a task doesn't grow with them. A task holds them twice.
+    dealt = rows.select("order_id", "product_id").repartition(tasks_for(rows.sparkSession, 2 * rows.count()), "order_id", "product_id")
+    keyed = dealt.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("m"))
     is_item = F.col("order_id").isNotNull() & F.col("product_id").isNotNull()
     key_rows = keyed.select(
         F.lit("key").alias("kind"),

@@ -7,7 +7,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from cobasket.operators import pairs
+from cobasket.operators import items, pairs
 
 
 def test_counts_of_any_ids_in_narrow_and_wide_orders(spark):
@@ -46,3 +46,12 @@ def test_counts_for_a_single_file_are_all_counts(spark):
     counts = pairs.pair_counts_in_one_partition(items)
     assert counts.select(F.spark_partition_id()).distinct().count() == 1
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, pairs.pair_counts(items).collect()))
+
+
+def test_more_rows_are_profiled_in_more_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(pairs, "PAIRS_PER_TASK", 100)
+    rows = spark.range(2000).select(F.col("id").alias("order_id"), F.explode(F.array(F.lit(5), F.col("id") + 10)).alias("product_id"))
+    profile = items.profile_items(rows)
+    assert tuple(profile.first()) == (4000, 0, 2000, 2001, 2, 0, 0, 2000)
+    profile.explain()
+    assert ", 80), REPARTITION_BY_NUM" in capsys.readouterr().out
